@@ -31,7 +31,7 @@ NULL_TEXT = "null"
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _utc_wall_clock(c: Column) -> Column:
+def utc_wall_clock(c: Column) -> Column:
     """A TIMESTAMP (instant) as the UTC wall-clock TIMESTAMP_NTZ, exactly."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(_NTZ_EPOCH))
 
@@ -43,7 +43,7 @@ def render_value(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BinaryType):
         return F.hex(c)
     if isinstance(dtype, T.TimestampType):
-        return _utc_wall_clock(c).cast("string")
+        return utc_wall_clock(c).cast("string")
     if isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
         inner = F.transform(c, lambda x: F.coalesce(render_value(x, elem), F.lit(NULL_TEXT)))

@@ -59,6 +59,7 @@ MUTE_NOTICE = "All records would be discarded because `{}` is set.".format(MUTE_
 # Private options set by write_log for input it prepared in the JVM.
 INPUT_OPTION = "rowtap.input"
 SINKS_OPTION = "rowtap.sinks"
+MANIFEST_OPTION = "rowtap.manifest"
 RENDERED = "rendered"
 SINK_COL = "_sink"
 LINE_COL = "line"
@@ -166,6 +167,7 @@ def _parse_settings(options: dict) -> tuple[dict[str, SinkSettings], bool]:
     rendered = opts.pop(INPUT_OPTION, None) == RENDERED
     sinks_json = opts.pop(SINKS_OPTION, None)
     opts.pop("path", None)
+    opts.pop(MANIFEST_OPTION, None)
     if sinks_json:
         raw = json.loads(sinks_json)
         return {k: SinkSettings.from_json(v) for k, v in raw.items()}, rendered
@@ -247,6 +249,7 @@ class _LogWriterBase:
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.sinks, self.rendered = _parse_settings(options)
+        self.manifest = {str(k).lower(): v for k, v in dict(options).items()}.get(MANIFEST_OPTION)
         self.job_id = uuid.uuid4().hex
         names = schema.fieldNames()
         if self.rendered:
@@ -380,7 +383,7 @@ class LogWriter(_LogWriterBase, DataSourceArrowWriter):
         return self._write(iterator)
 
     def commit(self, messages) -> None:
-        self._commit(messages, f"job-{self.job_id}")
+        self._commit(messages, self.manifest or f"job-{self.job_id}")
 
     def abort(self, messages) -> None:
         logging.getLogger(LOGGER_NAME).warning("logger job %s aborted", self.job_id)

@@ -26,6 +26,7 @@ from rowtap.operators.logger_source import (
     INPUT_OPTION,
     LINE_COL,
     MANIFEST_DIR,
+    MANIFEST_OPTION,
     RECORD_COL,
     RENDERED,
     SINK_COL,
@@ -79,14 +80,15 @@ def create_logger_table(spark: SparkSession, name: str, columns_ddl: str) -> Non
     spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING logger")
 
 
-def _record(df_cols: Sequence[str], line: Column) -> Column:
-    """The JSON record of one line, built in the JVM."""
+def _record(df_cols: Sequence[str], line: Column, extra: Sequence[str] = ()) -> Column:
+    """The JSON record of one line, built in the JVM; ``extra`` columns ride along."""
     fields = [line.alias("line")]
     fields.append((F.col(KIND_COL) if KIND_COL in df_cols else F.lit("+I")).alias("kind"))
     fields.append((F.col(SEQ_COL) if SEQ_COL in df_cols else F.lit(None).cast("bigint")).alias("seq"))
     fields.append(
         (F.col(SUB_SEQ_COL) if SUB_SEQ_COL in df_cols else F.lit(None).cast("int")).alias("sub_seq")
     )
+    fields += [F.col(f"`{c}`").alias(c) for c in extra]
     return F.to_json(F.struct(*fields))
 
 
@@ -102,6 +104,8 @@ def write_log(
     log_dir: str | None = None,
     options: Mapping[str, object] | None = None,
     fields: Sequence[str] | None = None,
+    record_fields: Sequence[str] = (),
+    manifest: str | None = None,
     **kwargs,
 ) -> dict[str, int]:
     """Write changelog ``df`` through the sink; return its counters.
@@ -113,6 +117,9 @@ def write_log(
     file there (read them with :func:`read_log`); without it lines go to the
     executors' stderr. ``fields`` selects and orders the printed payload
     columns (default: all but ``_row_kind``, ``_seq`` and ``_sub_seq``).
+    ``record_fields`` are columns stored with each record in the log files but
+    not printed. ``manifest`` names the commit manifest; a streaming job names it
+    by batch id, so a replayed micro-batch replaces its own output.
 
     The result holds the four counters (``numberOfInsertRecords`` ...), ``rows``
     delivered (rows of unknown kind included) and ``printed``.
@@ -133,7 +140,7 @@ def write_log(
         delivered.write.format("noop").mode("overwrite").save()
     else:
         register(spark)
-        frame = _sink_frame(delivered, opts, log_dir, fields)
+        frame = _sink_frame(delivered, opts, log_dir, fields, record_fields=record_fields)
         writer = (
             frame.write.format("logger")
             .mode("append")
@@ -142,6 +149,8 @@ def write_log(
         )
         if log_dir:
             writer = writer.option(LOG_DIR, log_dir)
+        if manifest:
+            writer = writer.option(MANIFEST_OPTION, manifest)
         writer.save()
     got = obs.get
     result = {name: int(got.get(name) or 0) for name in COUNTER_NAMES}
@@ -157,6 +166,7 @@ def _sink_frame(
     fields: Sequence[str] | None,
     identifier: Column | None = None,
     extra: Sequence[str] = (),
+    record_fields: Sequence[str] = (),
 ) -> DataFrame:
     """The columns the writer needs: kind, and the line or its JSON record."""
     cols = delivered.columns
@@ -167,9 +177,10 @@ def _sink_frame(
         # Muted and paced: send only the kind, but keep the payload evaluated.
         digest = F.xxhash64(*[F.col(f"`{c}`") for c in payload_columns(delivered)] or [F.lit(0)])
         return delivered.select(*keep, digest.alias("_digest"))
-    line = prefix(identifier if identifier is not None else opts.print_identifier, row_text(delivered, fields))
+    printed = fields if fields is not None else [c for c in payload_columns(delivered) if c not in record_fields]
+    line = prefix(identifier if identifier is not None else opts.print_identifier, row_text(delivered, printed))
     if log_dir:
-        return delivered.select(*keep, _record(cols, line).alias(RECORD_COL))
+        return delivered.select(*keep, _record(cols, line, record_fields).alias(RECORD_COL))
     return delivered.select(*keep, line.alias(LINE_COL))
 
 
@@ -218,16 +229,17 @@ def _manifests(log_dir: str) -> list[dict]:
     return [json.loads(read_text(p)) for p in list_files(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}", ".json")]
 
 
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The records committed to ``log_dir``: ``line, kind, seq, sub_seq``.
+def read_log(spark: SparkSession, log_dir: str, extra_schema: str | None = None) -> DataFrame:
+    """The records committed to ``log_dir``: ``line, kind, seq, sub_seq`` (+ ``extra_schema``).
 
     Only files listed by a commit manifest are read, so output of failed or
-    speculative task attempts is left out.
+    speculative task attempts, and of micro-batches replayed later, is left out.
     """
+    schema = RECORD_SCHEMA + (f", {extra_schema}" if extra_schema else "")
     files = sorted({f for m in _manifests(log_dir) for f in m.get("files", [])})
     if not files:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).option("mode", "FAILFAST").json(files)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(files)
 
 
 def read_counters(log_dir: str) -> dict[str, int]:
