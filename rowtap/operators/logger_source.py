@@ -198,14 +198,16 @@ class _Instance:
         if settings.options.mute_output:
             log.info(MUTE_NOTICE)
 
-    def emit(self, kinds: list, lines: list | None, records: list | None) -> None:
-        """Pace, count and print one slice of rows, in that order."""
+    def emit(self, kinds, lines, records) -> None:
+        """Pace, count and print one slice of rows, in that order.
+
+        ``kinds`` is an Arrow array or a list; ``records`` newline-terminated
+        bytes of JSON records, or a list of records; ``lines`` a list of lines.
+        """
         n = len(kinds)
         if self.pacer is not None:
             self.pacer.acquire(n)
-        for k in kinds:
-            if k in self.counts:
-                self.counts[k] += 1
+        self._count(kinds)
         self.rows += n
         if self.settings.options.mute_output:
             return
@@ -213,13 +215,29 @@ class _Instance:
             if self.out is None:
                 self.path = f"{self.settings.log_dir.rstrip('/')}/{self.file_name}"
                 self.out = open_output(self.path)
-            self.out.write(("\n".join(records) + "\n").encode("utf-8"))
+            if isinstance(records, (bytes, bytearray, memoryview)):
+                self.out.write(records)
+            else:
+                self.out.write(("\n".join(records) + "\n").encode("utf-8"))
         else:
             log = sink_logger()
             for line in lines:
                 log.info(line)
         self.printed += n
 
+    def _count(self, kinds) -> None:
+        if isinstance(kinds, list):
+            for k in kinds:
+                if k in self.counts:
+                    self.counts[k] += 1
+            return
+        import pyarrow.compute as pc
+
+        vc = pc.value_counts(kinds)
+        for k, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+            if k in self.counts:
+                self.counts[k] += c
+
     def close(self) -> dict:
         if self.pacer is not None:
             self.pacer.finish()
@@ -233,6 +251,33 @@ class _Instance:
         }
 
 
+def _joined_lines(texts) -> bytes:
+    """The non-null texts of an Arrow string array, each followed by a newline, as bytes.
+
+    Appends the newline with one vectorized kernel and takes the result's data
+    buffer, so no Python object is made per row.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if texts.null_count:
+        texts = texts.filter(pc.is_valid(texts))
+    if len(texts) == 0:
+        return b""
+    texts = texts.cast(pa.large_string())
+    ended = pc.binary_join_element_wise(
+        texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
+    )
+    if isinstance(ended, pa.ChunkedArray):
+        ended = ended.combine_chunks()
+    offsets = ended.buffers()[1]
+    data = ended.buffers()[2]
+    import numpy as np
+
+    offs = np.frombuffer(offsets, dtype=np.int64, count=len(ended) + 1, offset=ended.offset * 8)
+    return data.to_pybytes()[offs[0]:offs[-1]]
+
+
 def _task_file_name(job_id: str) -> str:
     from pyspark import TaskContext
 
@@ -320,13 +365,12 @@ class _LogWriterBase:
                     piece = part.slice(start, step)
                     if self.rendered:
                         kinds = (
-                            piece.column(KIND_COL).to_pylist()
-                            if self.has_kind else ["+I"] * piece.num_rows
+                            piece.column(KIND_COL) if self.has_kind else ["+I"] * piece.num_rows
                         )
                         lines = records = None
                         if not inst.settings.options.mute_output:
                             if inst.settings.log_dir:
-                                records = piece.column(RECORD_COL).to_pylist()
+                                records = _joined_lines(piece.column(RECORD_COL))
                             else:
                                 lines = piece.column(LINE_COL).to_pylist()
                         inst.emit(kinds, lines, records)

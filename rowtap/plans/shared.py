@@ -19,7 +19,9 @@ from rowtap.plans.common import counters_frame, log_and_read
 from rowtap.sources.tables import read_table
 
 EVENT_PAYLOAD = ["user_id", "event_type", "value"]
-_EVENT_TIES = [F.col("event_type").asc_nulls_first(), F.col("value").asc_nulls_first()]
+def _event_ties():
+    """Ties in event_id go by event type, then value, NULLs first."""
+    return [F.col("event_type").asc_nulls_first(), F.col("value").asc_nulls_first()]
 
 # Order status treated as an operation code: open, pending and finished orders.
 ORDER_STATUS_KINDS = {"O": INSERT, "P": UPDATE_AFTER, "F": DELETE}
@@ -41,7 +43,7 @@ def events_changelog(events: DataFrame) -> DataFrame:
         "event_id",
         is_delete=F.col("event_type") == F.lit("error"),
         payload=EVENT_PAYLOAD,
-        tie_breakers=_EVENT_TIES,
+        tie_breakers=_event_ties(),
         emits=F.col("event_type").isNotNull(),
     )
 
@@ -79,7 +81,7 @@ def events_live_state(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = ev.withColumn("_emits", F.col("event_type").isNotNull())
     p = F.col("_prev")
     walked = with_previous(
-        ev, ["user_id"], [F.col("event_id")] + _EVENT_TIES, "event_id", carry=["_del", "_emits"]
+        ev, ["user_id"], [F.col("event_id")] + _event_ties(), "event_id", carry=["_del", "_emits"]
     )
     live = p.isNotNull() & ~p["_del"] & p["_emits"]
     # Kind of the last change a row emits (NULL when it emits none).

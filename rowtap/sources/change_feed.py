@@ -36,16 +36,20 @@ def with_kind(feed: DataFrame) -> DataFrame:
     return feed.withColumn(FEED_KIND, cdc_kind(F.col("op")))
 
 
-def is_valid(kind: Column = F.col(FEED_KIND)) -> Column:
-    """True for rows the logging job can turn into a change."""
+def is_valid(kind: Column | None = None) -> Column:
+    """True for rows the logging job can turn into a change (kind column ``_feed_kind``)."""
+    if kind is None:
+        kind = F.col(FEED_KIND)
     return (
         (kind.isin(INSERT, UPDATE_AFTER) & F.col("after").isNotNull())
         | ((kind == F.lit(DELETE)) & F.col("before").isNotNull())
     ) & kind.isNotNull()
 
 
-def quarantine_reason(kind: Column = F.col(FEED_KIND)) -> Column:
+def quarantine_reason(kind: Column | None = None) -> Column:
     """The first reason a row is invalid, or NULL for a valid row."""
+    if kind is None:
+        kind = F.col(FEED_KIND)
     return (
         F.when(kind.isNull(), F.lit("unknown_op"))
         .when(kind.isin(INSERT, UPDATE_AFTER) & F.col("after").isNull(), F.lit("missing_after"))
