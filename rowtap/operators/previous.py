@@ -9,12 +9,12 @@ holding a third of the table.
 rows are *hot*; each hot key is cut into range buckets of its first ordering
 column, about ``rows_per_task`` rows each, and the window runs per
 ``(key, bucket)``. The first row of a bucket then takes as its predecessor the
-last row of the nearest earlier non-empty bucket of the same key, found in a
-small table with one row per hot bucket, which is broadcast.
+last row of the nearest earlier non-empty bucket of the same key, from a table
+with one row per hot bucket; only those first rows (one per bucket) join it.
 
 The set of hot keys comes from one aggregation over the input (partial
 aggregation, so skew-safe) and is capped at ``max_hot_keys`` by a top-k; it is
-therefore bounded, and so is every broadcast table. The choice of hot keys only
+therefore bounded, and it is the only table broadcast. The choice of hot keys only
 affects speed: any key not split goes through the plain window and gets the
 same answer.
 """
@@ -130,21 +130,25 @@ def with_previous(
     d = d.withColumn(_PREV, F.lag(carried).over(w)).withColumn(
         _LAST, F.lead(F.lit(1)).over(w).isNull()
     )
-    # Last row of every bucket of a hot key; one row per hot bucket, so bounded.
-    ends = d.where(F.col(_NB).isNotNull() & F.col(_LAST)).select(
-        *keys, F.col(_BUCKET), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("_rt_end")
+    hot_row = F.col(_NB).isNotNull()
+    # Last row of every bucket of a hot key, and the one before it in key order:
+    # one row per hot bucket, so this table grows with the number of buckets only.
+    ends = d.where(hot_row & F.col(_LAST)).select(
+        *[F.col(k).alias(f"_rt_e_{k}") for k in keys],
+        F.col(_BUCKET).alias("_rt_b"),
+        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("_rt_end"),
     )
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    ends = ends.withColumn("_rt_before", F.lag("_rt_end").over(wb)).select(
-        *keys, F.col(_BUCKET).alias("_rt_b"), "_rt_before"
-    )
-    for k in keys:
-        ends = ends.withColumnRenamed(k, f"_rt_e_{k}")
+    wb = Window.partitionBy(*[f"_rt_e_{k}" for k in keys]).orderBy("_rt_b")
+    ends = ends.withColumn("_rt_before", F.lag("_rt_end").over(wb)).drop("_rt_end")
+    # Only the first row of each hot bucket lacks its predecessor; it alone joins
+    # the ends table (one row per bucket on each side, so no large shuffle).
+    needs_fix = hot_row & F.col(_PREV).isNull()
+    firsts = d.where(needs_fix)
     cond = F.col(_BUCKET) == F.col("_rt_b")
     for k in keys:
-        cond = cond & d[k].eqNullSafe(ends[f"_rt_e_{k}"])
-    out = d.join(F.broadcast(ends), cond, "left")
-    out = out.withColumn(
-        prev_col, F.when(F.col(_PREV).isNull(), F.col("_rt_before")).otherwise(F.col(_PREV))
-    )
-    return out.drop(_BUCKET, _NB, _LO, _HI, _PREV, _LAST, "_rt_b", "_rt_before", *[f"_rt_e_{k}" for k in keys])
+        cond = cond & firsts[k].eqNullSafe(ends[f"_rt_e_{k}"])
+    fixed = firsts.join(ends, cond, "left").withColumn(prev_col, F.col("_rt_before"))
+    fixed = fixed.drop("_rt_b", "_rt_before", *[f"_rt_e_{k}" for k in keys])
+    rest = d.where(~needs_fix).withColumn(prev_col, F.col(_PREV))
+    out = rest.unionByName(fixed)
+    return out.drop(_BUCKET, _NB, _LO, _HI, _PREV, _LAST)
