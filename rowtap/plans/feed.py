@@ -470,3 +470,16 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -
     from rowtap.operators.heavy_hitters import heavy_hitters
 
     return heavy_hitters(read_feed(spark, base_dir), "row_key", share=share, counters=400)
+
+
+def op_code_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw op codes as written, the row kind each maps to, and the rows and changes carrying them.
+
+    Shows writers that emit stray case, padding or unknown codes, which the
+    logging job either normalizes or quarantines.
+    """
+    return (
+        with_kind(read_feed(spark, base_dir))
+        .groupBy("op", F.col(FEED_KIND).alias("kind"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("change_id").alias("changes"))
+    )

@@ -237,3 +237,6 @@ FROM expanded"""
 LOG_SINK_SQL_INSERT_SQL = f"""WITH {TAGGED_CTE}, {EXPANDED_CTE}
 SELECT 'sql-toString: +I[' || {FEED_LINE_FIELDS} || ']' AS line FROM expanded
 WHERE kind = '+I' AND change_id IN (SELECT change_id FROM tagged WHERE kind = '+I' AND after IS NOT NULL)"""
+
+OP_CODE_PROFILE_SQL = f"""SELECT op, {FEED_KIND} AS kind, count(*) AS rows, count(DISTINCT change_id) AS changes
+FROM change_feed GROUP BY ALL"""

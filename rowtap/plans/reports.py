@@ -157,3 +157,26 @@ def reconcile_logs_with_reports(spark: SparkSession, base_dir: str) -> DataFrame
         F.coalesce("reported_printed", F.lit(0)).alias("reported_printed"),
         status.alias("status"),
     )
+
+
+def sink_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows delivered per second of busy time, per sink and run, over the kept reports.
+
+    Failed reports and reports without busy time are left out. ``instances``
+    counts the sink instances that reported; ``rows_per_second`` is the run's
+    delivered rows over its summed busy time, a per-instance average rate to set
+    against the configured limit.
+    """
+    kept = kept_reports(read_reports(spark, base_dir)).where(~F.col("failed") & (F.col("busy_ms") > 0))
+    delivered = sum((F.col(c) for c in COUNTERS[1:]), F.col(COUNTERS[0]))
+    return (
+        kept.groupBy("sink_id", "run_id")
+        .agg(
+            F.count_distinct("instance").alias("instances"),
+            F.count(F.lit(1)).alias("batches"),
+            F.sum(delivered).cast("bigint").alias("delivered"),
+            F.sum("busy_ms").cast("bigint").alias("busy_ms"),
+            F.max("rate_limit").alias("rate_limit"),
+        )
+        .withColumn("rows_per_second", F.col("delivered") * F.lit(1000.0) / F.col("busy_ms"))
+    )

@@ -43,3 +43,10 @@ FROM r"""
 ORPHAN_REPORTS_SQL = """SELECT sink_id, count(*) AS reports, count(DISTINCT run_id) AS runs,
        min(reported_at) AS first_at, max(reported_at) AS last_at
 FROM sink_reports WHERE sink_id NOT IN (SELECT sink_id FROM sink_specs) GROUP BY sink_id"""
+
+SINK_THROUGHPUT_SQL = f"""WITH {KEPT_CTE}
+SELECT sink_id, run_id, count(DISTINCT instance) AS instances, count(*) AS batches,
+       sum(inserts + update_befores + update_afters + deletes) AS delivered, sum(busy_ms) AS busy_ms,
+       max(rate_limit) AS rate_limit,
+       sum(inserts + update_befores + update_afters + deletes) * 1000.0 / sum(busy_ms) AS rows_per_second
+FROM kept WHERE NOT failed AND busy_ms > 0 GROUP BY sink_id, run_id"""

@@ -40,6 +40,8 @@ CASES = [
     (feed.net_change_per_key, feed_sql.NET_CHANGE_PER_KEY_SQL),
     (feed.before_image_mismatch, feed_sql.BEFORE_IMAGE_MISMATCH_SQL),
     (feed.live_key_counts, feed_sql.LIVE_KEY_COUNTS_SQL),
+    (feed.op_code_profile, feed_sql.OP_CODE_PROFILE_SQL),
+    (reports.sink_throughput, reports_sql.SINK_THROUGHPUT_SQL),
     (feed.log_change_feed, feed_sql.LOG_CHANGE_FEED_SQL),
     (feed.log_change_feed_all_mode, feed_sql.LOG_CHANGE_FEED_ALL_MODE_SQL),
     (feed.log_change_feed_muted, feed_sql.MUTED_COUNTERS_SQL),
