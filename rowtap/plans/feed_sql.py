@@ -240,3 +240,32 @@ WHERE kind = '+I' AND change_id IN (SELECT change_id FROM tagged WHERE kind = '+
 
 OP_CODE_PROFILE_SQL = f"""SELECT op, {FEED_KIND} AS kind, count(*) AS rows, count(DISTINCT change_id) AS changes
 FROM change_feed GROUP BY ALL"""
+
+LATE_CHANGES_SQL = """SELECT change_id, source_table, row_key, committed_at, captured_at,
+       (epoch_us(captured_at) - epoch_us(committed_at)) / 1000000.0 AS lag_seconds
+FROM change_feed
+WHERE committed_at IS NOT NULL AND (epoch_us(captured_at) - epoch_us(committed_at)) / 1000000.0 > 3600"""
+
+DEDUPE_STREAM_SQL = """SELECT DISTINCT ON (change_id) change_id, source_table, row_key, op, committed_at, captured_at, tx_id
+FROM change_feed"""
+
+VALID_COUNTS_PER_TABLE_CTE = f"""{TAGGED_CTE},
+valid_counts AS (SELECT source_table, count(*) AS n FROM tagged WHERE coalesce({FEED_VALID}, false) GROUP BY source_table)"""
+
+AGGREGATE_UPDATES_SQL = f"""WITH {VALID_COUNTS_PER_TABLE_CTE}
+SELECT source_table, n, 'agg-toString: +U[' || source_table || ', ' || CAST(n AS VARCHAR) || ']' AS line
+FROM valid_counts"""
+
+AGGREGATE_COMPLETE_SQL = f"""WITH {VALID_COUNTS_PER_TABLE_CTE}
+SELECT source_table, n, 'agg-toString: +I[' || source_table || ', ' || CAST(n AS VARCHAR) || ']' AS line
+FROM valid_counts"""
+
+WINDOWED_KIND_COUNTS_SQL = f"""WITH {TAGGED_CTE},
+rows AS (
+  SELECT committed_at, kind FROM tagged WHERE coalesce({FEED_VALID}, false) AND committed_at IS NOT NULL
+  UNION ALL
+  SELECT committed_at, '-U' FROM tagged
+  WHERE coalesce({FEED_VALID}, false) AND committed_at IS NOT NULL AND kind = '+U' AND before IS NOT NULL
+),
+w AS (SELECT to_timestamp(floor(epoch_us(committed_at) / 600000000) * 600) AS window_start, kind FROM rows)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, kind, count(*) AS n FROM w GROUP BY ALL"""

@@ -62,3 +62,25 @@ FROM documents"""
 
 LINEITEM_MUTED_LOAD_TEST_SQL = """SELECT count(*) AS inserts, 0::BIGINT AS update_befores, 0::BIGINT AS update_afters,
        0::BIGINT AS deletes, 0::BIGINT AS printed FROM lineitem"""
+
+from rowtap.plans.render_sql import fields_text, float_text, list_text, plain_text, wall_clock_text
+
+LOG_LINEITEM_THROUGHPUT_SQL = "SELECT 'li-toString: +I[' || " + fields_text(
+    [
+        plain_text("l_orderkey"),
+        plain_text("l_partkey"),
+        plain_text("l_suppkey"),
+        plain_text("l_linenumber"),
+        float_text("l_quantity"),
+        float_text("l_extendedprice"),
+        float_text("l_discount"),
+        float_text("l_tax"),
+        "l_returnflag",
+        "l_linestatus",
+        wall_clock_text("l_shipdate"),
+    ]
+) + " || ']' AS line FROM lineitem"
+
+LOG_EMBEDDINGS_SQL = "SELECT vec_id, 'vec-toString: +I[' || " + fields_text(
+    [plain_text("vec_id"), list_text("embedding", float_text), plain_text("label")]
+) + " || ']' AS line FROM embeddings"

@@ -67,3 +67,61 @@ UNION ALL
 SELECT p.day + 1, p.entity_key, '-D'
 FROM live p LEFT JOIN live s ON s.entity_key = p.entity_key AND s.day = p.day + 1
 WHERE s.entity_key IS NULL AND p.day + 1 <= (SELECT max(day) FROM v)"""
+
+KEYED_CHANGELOG_STREAM_SQL = KEYED_CHANGELOG_SQL.replace(
+    "PARTITION BY entity_key ORDER BY version_id", "PARTITION BY entity_key ORDER BY loaded_at, version_id"
+)
+
+from rowtap.plans.render_sql import (
+    fields_text,
+    float_text,
+    instant_text,
+    list_text,
+    plain_text,
+    struct_text,
+)
+
+
+def _geo(x: str) -> str:
+    return struct_text(x, [("lat", float_text), ("lon", float_text)])
+
+
+def _labels(x: str) -> str:
+    return list_text(x, lambda e: e)
+
+
+VERSION_ROW_TEXT = "'+I[' || " + fields_text(
+    [
+        plain_text("version_id"),
+        plain_text("entity_key"),
+        instant_text("valid_from"),
+        plain_text("is_deleted"),
+        "status",
+        float_text("score"),
+        plain_text("balance"),
+        "display_name",
+        _labels("labels"),
+        _geo("geo"),
+        instant_text("loaded_at"),
+    ]
+) + " || ']'"
+
+RENDER_ROWS_SQL = f"SELECT version_id, {VERSION_ROW_TEXT} AS row_text FROM row_versions"
+
+PREFIX_LINES_SQL = (
+    f"SELECT version_id, '-toString: ' || {VERSION_ROW_TEXT} AS line_default, "
+    f"'acct-toString: ' || {VERSION_ROW_TEXT} AS line_acct FROM row_versions"
+)
+
+_ACCOUNT_FIELDS = fields_text(
+    [plain_text("entity_key"), "status", float_text("score"), plain_text("balance"), "display_name",
+     _labels("labels"), _geo("geo")]
+)
+
+LOG_ROW_VERSIONS_SQL = f"""WITH changes AS ({KEYED_CHANGELOG_SQL})
+SELECT seq, kind, 'acct-toString: ' || kind || '[' || {_ACCOUNT_FIELDS} || ']' AS line
+FROM changes WHERE kind <> '-U'"""
+
+LOG_ROW_VERSIONS_STREAM_SQL = f"""WITH changes AS ({KEYED_CHANGELOG_STREAM_SQL})
+SELECT seq, sub_seq, kind, 'acct-toString: ' || kind || '[' || {_ACCOUNT_FIELDS} || ']' AS line
+FROM changes"""

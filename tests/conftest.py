@@ -46,15 +46,27 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def _duck(sf: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        path = os.path.join(data_dir(), f"{t}.parquet")
+        path = os.path.join(data_dir(sf), f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = _duck("sf0.01")
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    con = _duck("odd")
     yield con
     con.close()
 

@@ -78,9 +78,20 @@ CASES = [
     (sinks.parse_sink_options, sinks_sql.PARSE_SINK_OPTIONS_SQL),
     (sinks.identifier_collisions, sinks_sql.IDENTIFIER_COLLISIONS_SQL),
     (sinks.sink_coverage, sinks_sql.SINK_COVERAGE_SQL),
+    (versions.render_rows, versions_sql.RENDER_ROWS_SQL),
+    (versions.prefix_lines, versions_sql.PREFIX_LINES_SQL),
+    (versions.log_row_versions, versions_sql.LOG_ROW_VERSIONS_SQL),
+    (shared.log_lineitem_throughput, shared_sql.LOG_LINEITEM_THROUGHPUT_SQL),
+    (shared.log_embeddings, shared_sql.LOG_EMBEDDINGS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, duck, job, sql):
     assert_same_rows(job(spark, data_dir()), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, duck_odd, job, sql):
+    """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
