@@ -68,6 +68,9 @@ DEFAULT_SINK = ""
 
 MANIFEST_DIR = "_manifest"
 
+# Options Spark itself passes to a writer; they are not sink options.
+ENGINE_OPTIONS = ("path", "checkpointlocation")
+
 
 def sink_logger() -> logging.Logger:
     """The executor-side logger of the sink, writing INFO records to stderr."""
@@ -166,8 +169,8 @@ def _parse_settings(options: dict) -> tuple[dict[str, SinkSettings], bool]:
     opts = {str(k).lower(): v for k, v in dict(options).items()}
     rendered = opts.pop(INPUT_OPTION, None) == RENDERED
     sinks_json = opts.pop(SINKS_OPTION, None)
-    opts.pop("path", None)
-    opts.pop(MANIFEST_OPTION, None)
+    for key in ENGINE_OPTIONS + (MANIFEST_OPTION,):
+        opts.pop(key, None)
     if sinks_json:
         raw = json.loads(sinks_json)
         return {k: SinkSettings.from_json(v) for k, v in raw.items()}, rendered

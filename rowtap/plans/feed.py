@@ -27,7 +27,7 @@ from rowtap.sources.change_feed import (
     invalid_rows,
     is_valid,
     lag_seconds,
-    quarantine_reason,
+    utc_hour,
     valid_changelog,
     with_kind,
 )
@@ -103,7 +103,7 @@ def kind_counts_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the expanded feed changelog per UTC commit hour and kind."""
     feed = read_feed(spark, base_dir).where(F.col("committed_at").isNotNull())
     hourly = with_kind(feed).select(
-        F.date_trunc("hour", F.col("committed_at")).alias("hour_start"),
+        utc_hour(F.col("committed_at")).alias("hour_start"),
         F.col(FEED_KIND).alias("k"),
         F.col("before").isNotNull().alias("has_before"),
     )
@@ -361,7 +361,7 @@ def redelivery_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows, distinct changes and redelivered copies per source table and capture hour."""
     return (
         read_feed(spark, base_dir)
-        .groupBy("source_table", F.date_trunc("hour", "captured_at").alias("hour_start"))
+        .groupBy("source_table", utc_hour(F.col("captured_at")).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("feed_rows"), F.count_distinct("change_id").alias("distinct_changes"))
         .withColumn("copies", F.col("feed_rows") - F.col("distinct_changes"))
     )

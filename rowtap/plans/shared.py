@@ -161,3 +161,62 @@ def lineitem_muted_load_test(spark: SparkSession, base_dir: str) -> DataFrame:
             ("printed", "printed"),
         ],
     )
+
+
+# -- the sink's surfaces, each over the whole events changelog ------------------------
+
+
+def log_events_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch sink: the events changelog written with ``write_log`` (upsert mode, ``ev``)."""
+    return events_changelog_lines(spark, base_dir)
+
+
+def log_events_muted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Muted sink over the events changelog: the four counters in upsert mode and lines printed."""
+    ch = events_changelog(read_events(spark, base_dir))
+    counters = write_log(ch, mute_output=True)
+    return counters_frame(
+        spark,
+        counters,
+        [
+            ("numberOfInsertRecords", "numberOfInsertRecords"),
+            ("numberOfUpdateBeforeRecords", "numberOfUpdateBeforeRecords"),
+            ("numberOfUpdateAfterRecords", "numberOfUpdateAfterRecords"),
+            ("numberOfDeleteRecords", "numberOfDeleteRecords"),
+            ("printed", "printed"),
+        ],
+    )
+
+
+def log_events_throttled(spark: SparkSession, base_dir: str, rate: int = 2000) -> DataFrame:
+    """Paced sink over the whole events changelog: the same lines, delivered at ``rate`` rows/s per task."""
+    from rowtap.plans.common import spread
+
+    ev = spread(read_events(spark, base_dir))
+    ch = events_changelog(ev).withColumn("value", _money(F.col("value")))
+    return log_and_read(
+        spark, ch, "events-paced", seq_name=None, with_sub_seq=False, print_identifier="ev", records_per_second=rate
+    ).select("line")
+
+
+# Columns of the SQL table that receives the events changelog through the sink.
+EVENTS_LOGGER_DDL = "_row_kind STRING, user_id BIGINT, event_type STRING, value DECIMAL(18,2)"
+
+
+def log_events_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SQL sink: ``INSERT INTO`` a ``logger`` table carrying the options; the writer renders raw rows.
+
+    The inserted rows carry ``_row_kind``, so the sink applies upsert mode itself.
+    """
+    from rowtap.operators.sink import create_logger_table, read_log
+    from rowtap.storage import new_dir
+
+    ch = events_changelog(read_events(spark, base_dir)).select(
+        KIND_COL, "user_id", "event_type", _money(F.col("value")).alias("value")
+    )
+    view = "rowtap_events_changelog"
+    ch.createOrReplaceTempView(view)
+    create_logger_table(spark, "events_logger", EVENTS_LOGGER_DDL)
+    log_dir = new_dir(spark, "events-sql")
+    spark.sql(f"INSERT INTO events_logger WITH ('print-identifier' = 'ev', 'log-dir' = '{log_dir}') SELECT * FROM {view}")
+    return read_log(spark, log_dir).select("line")

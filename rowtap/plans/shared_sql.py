@@ -84,3 +84,11 @@ LOG_LINEITEM_THROUGHPUT_SQL = "SELECT 'li-toString: +I[' || " + fields_text(
 LOG_EMBEDDINGS_SQL = "SELECT vec_id, 'vec-toString: +I[' || " + fields_text(
     [plain_text("vec_id"), list_text("embedding", float_text), plain_text("label")]
 ) + " || ']' AS line FROM embeddings"
+
+EVENTS_MUTED_COUNTERS_SQL = f"""WITH changelog AS ({EVENTS_KEYED_CHANGELOG_SQL})
+SELECT count(*) FILTER (WHERE _row_kind = '+I') AS numberOfInsertRecords,
+       0::BIGINT AS numberOfUpdateBeforeRecords,
+       count(*) FILTER (WHERE _row_kind = '+U') AS numberOfUpdateAfterRecords,
+       count(*) FILTER (WHERE _row_kind = '-D') AS numberOfDeleteRecords,
+       0::BIGINT AS printed
+FROM changelog"""

@@ -125,6 +125,12 @@ def lag_seconds(later: str, earlier: str) -> Column:
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(1_000_000.0)
 
 
+def utc_hour(c: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / hour) * hour)
+
+
 def images_differ(a: Column, b: Column) -> Column:
     """True when two images differ in any of the seven fields, NULL-safe and exact."""
     same = None

@@ -95,3 +95,27 @@ def test_job_matches_sql(spark, duck, job, sql):
 def test_job_matches_sql_on_odd_rows(spark, duck_odd, job, sql):
     """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
     assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+TIME_ZONE_CASES = [
+    (feed.kind_counts_per_hour, feed_sql.KIND_COUNTS_PER_HOUR_SQL),
+    (feed.redelivery_rate, feed_sql.REDELIVERY_RATE_SQL),
+    (feed.log_change_feed, feed_sql.LOG_CHANGE_FEED_SQL),
+    (versions.render_rows, versions_sql.RENDER_ROWS_SQL),
+    (versions.state_as_of, versions_sql.STATE_AS_OF_SQL),
+    (versions.daily_snapshot_diff, versions_sql.DAILY_SNAPSHOT_DIFF_SQL),
+    (shared.log_lineitem_throughput, shared_sql.LOG_LINEITEM_THROUGHPUT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_ZONE_CASES, ids=[c[0].__name__ for c in TIME_ZONE_CASES])
+def test_results_do_not_depend_on_the_session_time_zone(spark, duck, job, sql):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = job(spark, data_dir())
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    frozen = spark.createDataFrame(rows, df.schema) if rows else df
+    assert_same_rows(frozen, duck, sql)

@@ -137,3 +137,45 @@ def test_keyed_changelog_stream_equals_batch(spark, tmp_path):
     assert any(r[0] == "-D" for r in got) and any(r[5] == "nan" for r in got)
     totals = rowtap.read_counters(counters)
     assert totals["numberOfUpdateBeforeRecords"] == totals["numberOfUpdateAfterRecords"]
+
+
+def test_direct_stream_sink_and_progress_counters(spark, tmp_path):
+    rows = _feed_rows()
+    src = str(tmp_path / "src")
+    _write_files(spark, rows, SCHEMAS["change_feed"], src, 3, 0)
+    rowtap.register(spark)
+    log_dir = str(tmp_path / "log")
+    listener = sj.StreamCounters()
+    spark.streams.addListener(listener)
+    try:
+        stream = sj.read_stream(spark, "change_feed", src)
+        changes = valid_changelog(stream).observe(
+            sj.STREAM_METRICS, *rowtap.functions.kinds.kind_counters(F.col(KIND_COL))
+        )
+        writer = (
+            changes.writeStream.format("logger")
+            .option("log-dir", log_dir)
+            .option("print-identifier", "cdc")
+            .option("all-changelog-mode", "true")
+            .outputMode("append")
+        )
+        sj.drain(writer, str(tmp_path / "ckpt"))
+        import time
+
+        deadline = time.time() + 30
+        while len(listener.batches) < 3 and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    lines = rowtap.read_log(spark, log_dir).collect()
+    assert len(lines) == 11
+    totals = rowtap.read_counters(log_dir)
+    assert totals["commits"] == 3
+    assert (totals["numberOfInsertRecords"], totals["numberOfUpdateBeforeRecords"],
+            totals["numberOfUpdateAfterRecords"], totals["numberOfDeleteRecords"]) == (3, 3, 4, 1)
+    assert listener.totals() == {
+        "numberOfInsertRecords": 3,
+        "numberOfUpdateBeforeRecords": 3,
+        "numberOfUpdateAfterRecords": 4,
+        "numberOfDeleteRecords": 1,
+    }
