@@ -19,6 +19,7 @@ from rowtap.operators.changelog import (
     keyed_changelog,
 )
 from rowtap.operators.sink import read_counters, read_log, register, write_log
+from rowtap.streaming.sink_stream import write_log_stream
 
 __all__ = [
     "DELETE",
@@ -38,4 +39,5 @@ __all__ = [
     "render_lines",
     "row_text",
     "write_log",
+    "write_log_stream",
 ]

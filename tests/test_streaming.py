@@ -179,3 +179,20 @@ def test_direct_stream_sink_and_progress_counters(spark, tmp_path):
         "numberOfUpdateAfterRecords": 4,
         "numberOfDeleteRecords": 1,
     }
+
+
+def test_write_log_stream_update_mode(spark, tmp_path):
+    rows = _feed_rows()
+    src = str(tmp_path / "src")
+    _write_files(spark, rows, SCHEMAS["change_feed"], src, 3, 0)
+    counts = sj.read_stream(spark, "change_feed", src).groupBy("source_table").count()
+    log_dir = str(tmp_path / "log")
+    q = rowtap.write_log_stream(
+        counts, str(tmp_path / "ckpt"), log_dir=log_dir, output_mode="update", print_identifier="n",
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    lines = rowtap.read_log(spark, log_dir).collect()
+    assert {r.kind for r in lines} == {"+U"}
+    final = {max((r for r in lines if t in r.line), key=lambda r: r.line).line for t in ("orders_00", "orders_01")}
+    assert final == {"n-toString: +U[sales.orders_00, 5]", "n-toString: +U[sales.orders_01, 5]"}
