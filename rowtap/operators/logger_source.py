@@ -358,33 +358,41 @@ class _LogWriterBase:
                 groups = [(k, pc.equal(sink_col, k)) for k in instances]
             else:
                 groups = [(next(iter(instances)), None)]
+            pending = []
             for key, mask in groups:
                 part = batch if mask is None else batch.filter(mask)
                 if part.num_rows == 0:
                     continue
                 inst = instances[key]
                 step = inst.pacer.slice_size() if inst.pacer is not None else part.num_rows
-                for start in range(0, part.num_rows, step):
-                    piece = part.slice(start, step)
-                    if self.rendered:
-                        kinds = (
-                            piece.column(KIND_COL) if self.has_kind else ["+I"] * piece.num_rows
-                        )
-                        lines = records = None
-                        if not inst.settings.options.mute_output:
-                            if inst.settings.log_dir:
-                                records = _joined_lines(piece.column(RECORD_COL))
-                            else:
-                                lines = piece.column(LINE_COL).to_pylist()
-                        inst.emit(kinds, lines, records)
-                    else:
-                        kinds, lines, records = self._raw_slice(
-                            piece, inst.settings, list(range(piece.num_rows))
-                        )
-                        if kinds:
-                            inst.emit(kinds, lines, records)
+                pending.append([inst, part, 0, step])
+            # Emit slices across sinks in the order they fall due, so sinks paced
+            # in the same task wait in parallel, not one after another.
+            while pending:
+                entry = min(pending, key=lambda e: e[0].pacer.next_due() if e[0].pacer is not None else float("-inf"))
+                inst, part, start, step = entry
+                piece = part.slice(start, step)
+                self._emit_piece(inst, piece)
+                entry[2] = start + step
+                if entry[2] >= part.num_rows:
+                    pending.remove(entry)
         return InstanceReport({k: inst.close() for k, inst in instances.items()})
 
+    def _emit_piece(self, inst: "_Instance", piece) -> None:
+        if self.rendered:
+            kinds = piece.column(KIND_COL) if self.has_kind else ["+I"] * piece.num_rows
+            lines = records = None
+            if not inst.settings.options.mute_output:
+                if inst.settings.log_dir:
+                    records = _joined_lines(piece.column(RECORD_COL))
+                else:
+                    lines = piece.column(LINE_COL).to_pylist()
+            inst.emit(kinds, lines, records)
+        else:
+            kinds, lines, records = self._raw_slice(piece, inst.settings, list(range(piece.num_rows)))
+            if kinds:
+                inst.emit(kinds, lines, records)
+
     # -- driver side ---------------------------------------------------
     def _commit(self, messages, manifest_name: str) -> None:
         totals: dict[str, dict] = {}

@@ -34,6 +34,12 @@ class Pacer:
         """Rows per slice: about 50 ms worth of rows, at least one."""
         return max(1, self.rate // 20)
 
+    def next_due(self) -> float:
+        """Clock time at which the next rows may be delivered."""
+        if self.start is None:
+            return self.clock()
+        return self.start + self.granted / self.rate
+
     def _wait_until(self, t: float) -> None:
         now = self.clock()
         if t > now:

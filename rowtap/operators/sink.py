@@ -10,6 +10,7 @@ still evaluates every row and counts it.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zipfile
@@ -18,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, KINDS, SEQ_COL, SUB_SEQ_COL, kind_counters
+from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, SEQ_COL, SUB_SEQ_COL, kind_counters
 from rowtap.functions.options import LOG_DIR, LoggerOptions
 from rowtap.functions.render import payload_columns, prefix, row_text
 from rowtap.operators.changelog import apply_changelog_mode
@@ -212,8 +213,6 @@ def write_log_multi(
     line = prefix(F.col(identifier_col), row_text(delivered, use))
     record = F.when(~F.col(muted_col), _record(cols, line))
     frame = delivered.select(F.col(sink_col).cast("string").alias(SINK_COL), kind, record.alias(RECORD_COL))
-    import json
-
     (
         frame.write.format("logger")
         .mode("append")
@@ -224,8 +223,6 @@ def write_log_multi(
 
 
 def _manifests(log_dir: str) -> list[dict]:
-    import json
-
     return [json.loads(read_text(p)) for p in list_files(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}", ".json")]
 
 

@@ -32,7 +32,6 @@ from rowtap.sources.change_feed import (
     with_kind,
 )
 from rowtap.sources.tables import IMAGE_FIELDS, read_table
-from rowtap.storage import new_dir
 
 FEED_IDENTIFIER = "cdc"
 

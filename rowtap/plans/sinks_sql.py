@@ -55,3 +55,23 @@ s AS (SELECT source_table, count(*) AS sinks, count(*) FILTER (WHERE mute_output
 SELECT coalesce(f.source_table, s.source_table) AS source_table, coalesce(f.feed_rows, 0) AS feed_rows,
        coalesce(s.sinks, 0) AS sinks, coalesce(s.muted, 0) AS muted
 FROM f FULL OUTER JOIN s ON f.source_table = s.source_table"""
+
+from rowtap.plans.feed_sql import EXPANDED_CTE, FEED_KIND, FEED_VALID
+
+RUN_DECLARED_SINKS_SQL = f"""WITH {PARSED_OPTIONS_CTE},
+tagged AS (SELECT *, {FEED_KIND} AS kind FROM change_feed),
+valid_rows AS (SELECT * FROM tagged WHERE coalesce({FEED_VALID}, false)),
+{EXPANDED_CTE.replace('FROM tagged', 'FROM valid_rows')},
+runs AS (SELECT * FROM parsed WHERE valid AND source_table IS NOT NULL),
+delivered AS (
+  SELECT r.sink_id, r.print_identifier, r.mute_output, e.kind
+  FROM runs r LEFT JOIN expanded e ON e.source_table = r.source_table
+  WHERE e.kind IS NULL OR r.all_changelog_mode OR e.kind <> '-U'
+)
+SELECT sink_id, print_identifier AS identifier,
+       count(*) FILTER (WHERE kind = '+I') AS inserts,
+       count(*) FILTER (WHERE kind = '-U') AS update_befores,
+       count(*) FILTER (WHERE kind = '+U') AS update_afters,
+       count(*) FILTER (WHERE kind = '-D') AS deletes,
+       CASE WHEN mute_output THEN 0 ELSE count(kind) END AS printed
+FROM delivered GROUP BY sink_id, print_identifier, mute_output"""

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, SEQ_COL, SUB_SEQ_COL, kind_counters
+from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, SEQ_COL, kind_counters
 from rowtap.operators.logger_source import MANIFEST_DIR, open_output
 from rowtap.operators.sink import read_counters, read_log, write_log
 from rowtap.sources.change_feed import (
-    FEED_FIELDS,
     FEED_KIND,
     invalid_rows,
     is_valid,
