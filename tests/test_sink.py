@@ -138,3 +138,36 @@ def test_texts_come_back_unchanged(spark, tmp_path):
     rowtap.write_log(df.withColumn("_seq", F.col("id").cast("bigint")), log_dir=d, print_identifier="doc")
     got = {r.seq: r.line for r in rowtap.read_log(spark, d).collect()}
     assert got == {i: f"doc-toString: +I[{i}, {t}]" for i, t in enumerate(texts)}
+
+
+def test_empty_input(spark, tmp_path):
+    d = str(tmp_path / "log")
+    empty = rowtap.as_changelog(spark.createDataFrame([], "a int"))
+    c = rowtap.write_log(empty, log_dir=d, print_identifier="e")
+    assert c["rows"] == 0 and c["numberOfInsertRecords"] == 0
+    assert rowtap.read_log(spark, d).count() == 0
+    assert rowtap.read_counters(d)["commits"] == 1
+
+
+def test_only_committed_task_output_is_read_back(spark, tmp_path):
+    # One task attempt writes and commits; a second attempt writes a file but never
+    # commits (as when an executor is lost): its lines stay out of the read-back.
+    import pyarrow as pa
+
+    from rowtap.operators.logger_source import LoggerDataSource
+
+    d = str(tmp_path / "log")
+    schema = spark.createDataFrame([], "_row_kind string, _record string").schema
+    source = LoggerDataSource({"log-dir": d, "rowtap.input": "rendered"})
+    batch = pa.record_batch(
+        [pa.array(["+I", "+I"]), pa.array(['{"line":"a-toString: +I[1]","kind":"+I"}', '{"line":"a-toString: +I[2]","kind":"+I"}'])],
+        names=["_row_kind", "_record"],
+    )
+    committed = source.writer(schema, False)
+    message = committed.write(iter([batch]))
+    lost = source.writer(schema, False)
+    lost.write(iter([batch]))
+    committed.commit([message])
+    assert len(_files(d)) == 2
+    assert sorted(r.line for r in rowtap.read_log(spark, d).collect()) == ["a-toString: +I[1]", "a-toString: +I[2]"]
+    assert rowtap.read_counters(d)["numberOfInsertRecords"] == 2
