@@ -59,6 +59,21 @@ def _timestamp_text(v: dt.datetime) -> str:
     return base
 
 
+def _day_time_text(v: dt.timedelta) -> str:
+    """A DAY TO SECOND interval as the JVM prints it: INTERVAL '[-]d hh:mm:ss[.f]' DAY TO SECOND."""
+    micros = (v.days * 86_400 + v.seconds) * 1_000_000 + v.microseconds
+    sign = "-" if micros < 0 else ""
+    micros = abs(micros)
+    secs, frac = divmod(micros, 1_000_000)
+    days, rest = divmod(secs, 86_400)
+    hours, rest = divmod(rest, 3_600)
+    minutes, seconds = divmod(rest, 60)
+    text = f"{sign}{days} {hours:02d}:{minutes:02d}:{seconds:02d}"
+    if frac:
+        text += "." + f"{frac:06d}".rstrip("0")
+    return f"INTERVAL '{text}' DAY TO SECOND"
+
+
 def value_text(v, dtype: T.DataType) -> str:
     """Text of one Python value of Spark type ``dtype``; None prints ``null``."""
     if v is None:
@@ -81,6 +96,8 @@ def value_text(v, dtype: T.DataType) -> str:
         return v.isoformat()
     if isinstance(dtype, T.BinaryType):
         return bytes(v).hex().upper()
+    if isinstance(dtype, T.DayTimeIntervalType) and (dtype.startField, dtype.endField) == (0, 3):
+        return _day_time_text(v)
     if isinstance(dtype, T.ArrayType):
         return "[" + ", ".join(value_text(e, dtype.elementType) for e in v) + "]"
     if isinstance(dtype, T.MapType):

@@ -371,7 +371,8 @@ def run_changelog_table(
         finally:
             df.unpersist()
 
-    return drain(changelog.writeStream.foreachBatch(write_batch), checkpoint)
+    observed = changelog.observe(STREAM_METRICS, *kind_counters(F.col(KIND_COL)))
+    return drain(observed.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def run_changelog_logger(
@@ -384,7 +385,9 @@ def run_changelog_logger(
             df, log_dir=log_dir, manifest=batch_name(batch_id), print_identifier=identifier, all_changelog_mode=all_mode
         )
 
-    return drain(changelog.writeStream.foreachBatch(write_batch), checkpoint)
+    delivered = changelog if all_mode else changelog.where(~F.col(KIND_COL).eqNullSafe(F.lit("-U")))
+    observed = delivered.observe(STREAM_METRICS, *kind_counters(F.col(KIND_COL)))
+    return drain(observed.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def changelog_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:

@@ -95,6 +95,22 @@ def test_python_renderer_matches_jvm(spark):
     assert python == texts
 
 
+def test_day_time_intervals_in_both_renderers(spark):
+    vals = [
+        dt.timedelta(days=1, hours=2, minutes=3, seconds=4),
+        dt.timedelta(days=1, hours=2, minutes=3, seconds=4, microseconds=500000),
+        dt.timedelta(seconds=-5),
+        dt.timedelta(days=-1, hours=3),
+        dt.timedelta(0),
+        dt.timedelta(microseconds=1),
+        None,
+    ]
+    texts, df = _texts(spark, [(v,) for v in vals], "iv interval day to second")
+    assert texts[0] == "+I[INTERVAL '1 02:03:04' DAY TO SECOND]"
+    types = [f.dataType for f in df.schema.fields]
+    assert [pyrender.row_text("+I", list(r), types) for r in df.collect()] == texts
+
+
 def test_java_float_text():
     assert pyrender.java_float_text(1e7) == "1.0E7"
     assert pyrender.java_float_text(123.0) == "123.0"
