@@ -82,6 +82,14 @@ def payload_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in META_COLS]
 
 
+def text_of(values: Sequence[tuple[Column, T.DataType]], kind: Column | None = None) -> Column:
+    """``<kind>[<value>, ...]`` for column expressions with known types; no kind means ``+I``."""
+    k = F.coalesce(kind, F.lit(NULL_TEXT)) if kind is not None else F.lit(INSERT)
+    parts = [F.coalesce(render_value(c, t), F.lit(NULL_TEXT)) for c, t in values]
+    body = F.concat_ws(", ", *parts) if parts else F.lit("")
+    return F.concat(k, F.lit("["), body, F.lit("]"))
+
+
 def row_text(df: DataFrame, fields: Sequence[str] | None = None) -> Column:
     """``<kind>[<field>, ...]`` for each row; a missing kind column means inserts.
 

@@ -222,10 +222,40 @@ def write_log_multi(
     )
 
 
+def write_routed(frame: DataFrame, sinks: Mapping[str, SinkSettings], manifest: str | None = None) -> None:
+    """Write pre-rendered records to several sinks in one job.
+
+    ``frame`` holds ``_sink`` (a key of ``sinks``), ``_row_kind`` and ``_record``
+    (the JSON record to store). Each task paces, counts and writes every sink's
+    rows with that sink's settings into its folder; read them back with
+    :func:`read_log` and :func:`read_counters` per folder.
+    """
+    register(frame.sparkSession)
+    writer = (
+        frame.select(SINK_COL, KIND_COL, RECORD_COL)
+        .write.format("logger")
+        .mode("append")
+        .option(INPUT_OPTION, RENDERED)
+        .option(SINKS_OPTION, json.dumps({k: s.to_json() for k, s in sinks.items()}))
+    )
+    if manifest:
+        writer = writer.option(MANIFEST_OPTION, manifest)
+    writer.save()
+
+
 def _manifests(log_dir: str) -> list[dict]:
     return [json.loads(read_text(p)) for p in list_files(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}", ".json")]
 
 
+def log_files(log_dir: str, manifest: str | None = None) -> list[str]:
+    """Files committed to ``log_dir``, from its manifests (or from the one named ``manifest``)."""
+    if manifest:
+        folder = f"{log_dir.rstrip('/')}/{MANIFEST_DIR}"
+        paths = [p for p in list_files(folder, ".json") if p.endswith(f"/{manifest}.json")]
+        return sorted({f for p in paths for f in json.loads(read_text(p)).get("files", [])})
+    return sorted({f for m in _manifests(log_dir) for f in m.get("files", [])})
+
+
 def read_log(spark: SparkSession, log_dir: str, extra_schema: str | None = None) -> DataFrame:
     """The records committed to ``log_dir``: ``line, kind, seq, sub_seq`` (+ ``extra_schema``).
 
@@ -233,7 +263,7 @@ def read_log(spark: SparkSession, log_dir: str, extra_schema: str | None = None)
     speculative task attempts, and of micro-batches replayed later, is left out.
     """
     schema = RECORD_SCHEMA + (f", {extra_schema}" if extra_schema else "")
-    files = sorted({f for m in _manifests(log_dir) for f in m.get("files", [])})
+    files = log_files(log_dir)
     if not files:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("mode", "FAILFAST").json(files)

@@ -8,6 +8,7 @@ capture lag, hot keys, transactions and the state the changes lead to.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_CO
 from rowtap.functions.render import prefix, row_text
 from rowtap.operators.changelog import apply_changelog_mode, count_by_kind
 from rowtap.operators.previous import with_previous
-from rowtap.operators.sink import write_log
-from rowtap.plans.common import counters_frame, log, log_and_read, spread, write_table
+from rowtap.functions.options import LoggerOptions
+from rowtap.operators.logger_source import SinkSettings
+from rowtap.operators.sink import log_files, read_counters, read_log, write_log, write_routed
+from rowtap.plans.common import counters_frame, log, spread, write_table
 from rowtap.sources.change_feed import (
     FEED_FIELDS,
     FEED_KIND,
@@ -27,11 +30,14 @@ from rowtap.sources.change_feed import (
     invalid_rows,
     is_valid,
     lag_seconds,
+    log_and_quarantine_records,
+    read_quarantine_records,
     utc_hour,
     valid_changelog,
     with_kind,
 )
-from rowtap.sources.tables import IMAGE_FIELDS, read_table
+from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS, read_table
+from rowtap.storage import new_dir
 
 FEED_IDENTIFIER = "cdc"
 
@@ -128,24 +134,54 @@ def _quarantine(feed: DataFrame, spark: SparkSession) -> str:
     return path
 
 
-def _log_feed(
+@dataclass(frozen=True)
+class FeedLogRun:
+    """Where one run of the feed logger put its output."""
+
+    log_dir: str
+    quarantine_table: str
+
+
+def log_feed(
     spark: SparkSession,
     feed: DataFrame,
-    purpose: str,
+    purpose: str = "log-change-feed",
     identifier: str = FEED_IDENTIFIER,
     all_mode: bool = False,
     rate: int = -1,
-) -> DataFrame:
-    _quarantine(feed, spark)
+) -> FeedLogRun:
+    """Log the valid feed rows and quarantine the invalid ones, in one pass over the feed.
+
+    A single write job routes rendered lines to the log folder (paced and counted
+    with the sink's settings) and quarantine records to their own folder; the few
+    quarantined rows are then rewritten as a Parquet table.
+    """
+    log_dir = new_dir(spark, purpose)
+    quarantine_dir = new_dir(spark, f"{purpose}-quarantine-records")
+    tagged = with_kind(feed)
     if rate > 0:
-        feed = spread(feed)
-    return log_and_read(
-        spark,
-        valid_changelog(feed),
-        purpose,
-        print_identifier=identifier,
-        all_changelog_mode=all_mode,
-        records_per_second=rate,
+        tagged = spread(tagged)
+    records = log_and_quarantine_records(tagged, identifier, all_mode, "log", "quarantine")
+    write_routed(
+        records,
+        {
+            "log": SinkSettings(
+                LoggerOptions(print_identifier=identifier, all_changelog_mode=all_mode, records_per_second=rate),
+                log_dir,
+            ),
+            "quarantine": SinkSettings(LoggerOptions(), quarantine_dir),
+        },
+    )
+    quarantined = read_quarantine_records(spark, log_files(quarantine_dir), SCHEMAS["change_feed"])
+    path = write_table(quarantined, spark, "quarantine")
+    log.info("%s: counters %s, log folder %s, quarantine table %s", purpose, read_counters(log_dir), log_dir, path)
+    return FeedLogRun(log_dir, path)
+
+
+def _log_feed(spark: SparkSession, feed: DataFrame, purpose: str, **kwargs) -> DataFrame:
+    run = log_feed(spark, feed, purpose, **kwargs)
+    return read_log(spark, run.log_dir).select(
+        F.col("seq").alias("change_id"), F.col("sub_seq"), F.col("kind"), F.col("line")
     )
 
 

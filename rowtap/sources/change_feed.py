@@ -170,3 +170,70 @@ def raw_kind_counters(feed: DataFrame, all_mode: bool) -> list[Column]:
         F.count_if(valid & (k == F.lit(UPDATE_AFTER))).alias("numberOfUpdateAfterRecords"),
         F.count_if(valid & (k == F.lit(DELETE))).alias("numberOfDeleteRecords"),
     ]
+
+
+# JSON options that keep timestamps exact (microseconds, UTC offset) in quarantine records.
+QUARANTINE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def log_and_quarantine_records(
+    tagged: DataFrame, identifier: str, all_mode: bool, log_key: str, quarantine_key: str
+) -> DataFrame:
+    """One pass over the tagged feed: rendered changelog records and quarantine records.
+
+    Each valid row yields its changes in the sink's mode (``-U`` first, then
+    ``+U``), each as the JSON record of its rendered line, routed to ``log_key``;
+    each invalid row yields one record of the full row plus its reason, routed to
+    ``quarantine_key`` with no kind (so no counter counts it). Columns:
+    ``_sink, _row_kind, _record``.
+    """
+    from rowtap.functions.render import prefix, text_of
+
+    schema = {f.name: f.dataType for f in tagged.schema.fields}
+    image_type = schema["after"]
+    k = F.col(FEED_KIND)
+
+    def line_record(kind: str, sub: int, image: Column) -> Column:
+        values = [(F.col("source_table"), schema["source_table"]), (F.col("row_key"), schema["row_key"])]
+        values += [(image[f], image_type[f].dataType) for f in IMAGE_FIELDS]
+        line = prefix(identifier, text_of(values, F.lit(kind)))
+        record = F.to_json(
+            F.struct(
+                line.alias("line"),
+                F.lit(kind).alias("kind"),
+                F.col("change_id").alias("seq"),
+                F.lit(sub).alias("sub_seq"),
+            )
+        )
+        return F.struct(F.lit(log_key).alias("_sink"), F.lit(kind).alias(KIND_COL), record.alias("_record"))
+
+    feed_cols = [c for c in tagged.columns if c != FEED_KIND]
+    quarantine = F.struct(
+        F.lit(quarantine_key).alias("_sink"),
+        F.lit(None).cast("string").alias(KIND_COL),
+        F.to_json(
+            F.struct(*[F.col(c) for c in feed_cols], quarantine_reason().alias("reason")), QUARANTINE_JSON
+        ).alias("_record"),
+    )
+    before, after = F.col("before"), F.col("after")
+    update = [line_record(UPDATE_AFTER, 1, after)]
+    if all_mode:
+        update = [line_record(UPDATE_BEFORE, 0, before)] + update
+        updates = F.when(before.isNotNull(), F.array(*update)).otherwise(F.array(update[-1]))
+    else:
+        updates = F.array(*update)
+    elements = (
+        F.when(~is_valid(), F.array(quarantine))
+        .when(k == F.lit(INSERT), F.array(line_record(INSERT, 1, after)))
+        .when(k == F.lit(UPDATE_AFTER), updates)
+        .otherwise(F.array(line_record(DELETE, 1, before)))
+    )
+    return tagged.select(F.inline(elements))
+
+
+def read_quarantine_records(spark, files: list[str], feed_schema: str) -> DataFrame:
+    """Quarantine records written by the feed logger, as rows of the feed plus ``reason``."""
+    schema = f"{feed_schema}, reason string"
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**QUARANTINE_JSON).json(files)

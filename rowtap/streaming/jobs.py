@@ -19,15 +19,17 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, SEQ_COL, kind_counters
 from rowtap.operators.logger_source import MANIFEST_DIR, open_output
-from rowtap.operators.sink import read_counters, read_log, write_log
+from rowtap.functions.options import LoggerOptions
+from rowtap.operators.logger_source import SinkSettings
+from rowtap.operators.sink import _merged_options, log_files, read_counters, read_log, write_log, write_routed
 from rowtap.sources.change_feed import (
     FEED_KIND,
-    invalid_rows,
     is_valid,
     kind_rows,
     lag_seconds,
+    log_and_quarantine_records,
     raw_kind_counters,
-    valid_changelog,
+    read_quarantine_records,
     with_kind,
 )
 from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS
@@ -119,26 +121,33 @@ def feed_logger(
 ) -> tuple[DataFrame, Callable[[DataFrame, int], None]]:
     """The streaming feed logger: a stream observed with per-batch counters, and its batch writer.
 
-    Every micro-batch quarantines its invalid rows and logs its valid changes
-    through the sink; the four counters are published with each batch's progress
-    under the name ``logger`` and stored per batch id next to the log files.
+    Every micro-batch logs its valid changes and sets its invalid rows aside in
+    one pass (one write routed to both folders), then rewrites its few
+    quarantined rows as partition ``batch_id=<id>`` of the quarantine table. The
+    four counters are published with each batch's progress under the name
+    ``logger`` and stored per batch id next to the log files.
     """
     observed = stream.observe(STREAM_METRICS, *raw_kind_counters(stream, all_mode))
+    opts = LoggerOptions.parse(_merged_options(options, {}))
+    records_dir = f"{quarantine_dir.rstrip('/')}/_records"
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            append_batch(invalid_rows(df), quarantine_dir, batch_id)
-            write_log(
-                valid_changelog(df),
-                log_dir=log_dir,
-                manifest=batch_name(batch_id),
-                print_identifier=identifier,
-                all_changelog_mode=all_mode,
-                **options,
-            )
-        finally:
-            df.unpersist()
+        name = batch_name(batch_id)
+        records = log_and_quarantine_records(with_kind(df), identifier, all_mode, "log", "quarantine")
+        write_routed(
+            records,
+            {
+                "log": SinkSettings(
+                    LoggerOptions(identifier, all_mode, opts.records_per_second, opts.mute_output), log_dir
+                ),
+                "quarantine": SinkSettings(LoggerOptions(), records_dir),
+            },
+            manifest=name,
+        )
+        quarantined = read_quarantine_records(
+            df.sparkSession, log_files(records_dir, name), SCHEMAS["change_feed"]
+        )
+        append_batch(quarantined, quarantine_dir, batch_id)
 
     return observed, write_batch
 

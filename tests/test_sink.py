@@ -171,3 +171,19 @@ def test_only_committed_task_output_is_read_back(spark, tmp_path):
     assert len(_files(d)) == 2
     assert sorted(r.line for r in rowtap.read_log(spark, d).collect()) == ["a-toString: +I[1]", "a-toString: +I[2]"]
     assert rowtap.read_counters(d)["numberOfInsertRecords"] == 2
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_feed_logger_quarantines_full_rows_in_the_same_pass(spark, sf):
+    from rowtap.plans import feed
+    from rowtap.sources.change_feed import invalid_rows
+    from tests.conftest import data_dir
+
+    src = feed.read_feed(spark, data_dir(sf))
+    run = feed.log_feed(spark, src, "test-feed-log")
+    got = spark.read.parquet(run.quarantine_table)
+    want = invalid_rows(src)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    counters = rowtap.read_counters(run.log_dir)
+    assert counters["rows"] == rowtap.read_log(spark, run.log_dir).count()
