@@ -192,43 +192,54 @@ def log_and_quarantine_records(
     schema = {f.name: f.dataType for f in tagged.schema.fields}
     image_type = schema["after"]
     k = F.col(FEED_KIND)
-
-    def line_record(kind: str, sub: int, image: Column) -> Column:
-        values = [(F.col("source_table"), schema["source_table"]), (F.col("row_key"), schema["row_key"])]
-        values += [(image[f], image_type[f].dataType) for f in IMAGE_FIELDS]
-        line = prefix(identifier, text_of(values, F.lit(kind)))
-        record = F.to_json(
-            F.struct(
-                line.alias("line"),
-                F.lit(kind).alias("kind"),
-                F.col("change_id").alias("seq"),
-                F.lit(sub).alias("sub_seq"),
-            )
-        )
-        return F.struct(F.lit(log_key).alias("_sink"), F.lit(kind).alias(KIND_COL), record.alias("_record"))
-
     feed_cols = [c for c in tagged.columns if c != FEED_KIND]
-    quarantine = F.struct(
-        F.lit(quarantine_key).alias("_sink"),
-        F.lit(None).cast("string").alias(KIND_COL),
-        F.to_json(
-            F.struct(*[F.col(c) for c in feed_cols], quarantine_reason().alias("reason")), QUARANTINE_JSON
-        ).alias("_record"),
+    valid = is_valid()
+    # The quarantine record is built only for invalid rows (CASE short-circuits).
+    quarantine_record = F.when(
+        ~valid,
+        F.to_json(F.struct(*[F.col(c) for c in feed_cols], quarantine_reason().alias("reason")), QUARANTINE_JSON),
     )
+    no_image = F.lit(None).cast(image_type)
+
+    def element(sink: str, kind, sub: int, image: Column, record: Column) -> Column:
+        return F.struct(
+            F.lit(sink).alias("_sink"),
+            (kind if isinstance(kind, Column) else F.lit(kind)).alias(KIND_COL),
+            F.lit(sub).alias(SUB_SEQ_COL),
+            image.alias("_img"),
+            record.alias("_qrec"),
+        )
+
+    no_record = F.lit(None).cast("string")
     before, after = F.col("before"), F.col("after")
-    update = [line_record(UPDATE_AFTER, 1, after)]
+    plus_u = element(log_key, UPDATE_AFTER, 1, after, no_record)
     if all_mode:
-        update = [line_record(UPDATE_BEFORE, 0, before)] + update
-        updates = F.when(before.isNotNull(), F.array(*update)).otherwise(F.array(update[-1]))
+        minus_u = element(log_key, UPDATE_BEFORE, 0, before, no_record)
+        updates = F.when(before.isNotNull(), F.array(minus_u, plus_u)).otherwise(F.array(plus_u))
     else:
-        updates = F.array(*update)
+        updates = F.array(plus_u)
     elements = (
-        F.when(~is_valid(), F.array(quarantine))
-        .when(k == F.lit(INSERT), F.array(line_record(INSERT, 1, after)))
+        F.when(~valid, F.array(element(quarantine_key, F.lit(None).cast("string"), 1, no_image, F.col("_qrec_all"))))
+        .when(k == F.lit(INSERT), F.array(element(log_key, INSERT, 1, after, no_record)))
         .when(k == F.lit(UPDATE_AFTER), updates)
-        .otherwise(F.array(line_record(DELETE, 1, before)))
+        .otherwise(F.array(element(log_key, DELETE, 1, before, no_record)))
+    )
+    picked = tagged.withColumn("_qrec_all", quarantine_record).select(
+        "change_id", "source_table", "row_key", F.inline(elements)
+    )
+    values = [(F.col("source_table"), schema["source_table"]), (F.col("row_key"), schema["row_key"])]
+    values += [(F.col("_img")[f], image_type[f].dataType) for f in IMAGE_FIELDS]
+    line = prefix(identifier, text_of(values, F.col(KIND_COL)))
+    line_record = F.to_json(
+        F.struct(
+            line.alias("line"),
+            F.col(KIND_COL).alias("kind"),
+            F.col("change_id").alias("seq"),
+            F.col(SUB_SEQ_COL).alias("sub_seq"),
+        )
     )
-    return tagged.select(F.inline(elements))
+    record = F.when(F.col("_sink") == F.lit(log_key), line_record).otherwise(F.col("_qrec"))
+    return picked.select("_sink", KIND_COL, record.alias("_record"))
 
 
 def read_quarantine_records(spark, files: list[str], feed_schema: str) -> DataFrame:
