@@ -87,6 +87,40 @@ def rate_limit_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sink_rate_headroom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per throttled sink: how often its instances ran close to the configured rate.
+
+    Over the kept, non-failed reports with a positive ``rate_limit`` and busy
+    time, a batch is *near the limit* when it delivered more than 90 percent of
+    ``rate_limit`` rows per second of busy time. ``near_limit_share`` is the
+    share of such batches: a sink near 1.0 is limited by its throttle and needs
+    a higher rate or more instances; one near 0.0 has headroom. The comparison
+    is exact integer arithmetic, so batches exactly at a threshold are not
+    misclassified by rounding. One partial aggregation per sink.
+    """
+    kept = kept_reports(read_reports(spark, base_dir)).where(
+        (F.col("rate_limit") > 0) & ~F.col("failed") & (F.col("busy_ms") > 0)
+    )
+    delivered = sum((F.col(c) for c in COUNTERS[1:]), F.col(COUNTERS[0]))
+    allowed = F.col("rate_limit").cast("bigint") * F.col("busy_ms")
+    return (
+        kept.select(
+            "sink_id",
+            (delivered * F.lit(10_000) > allowed * F.lit(9)).alias("near"),
+            (delivered * F.lit(1_000) > allowed).alias("over"),
+            (delivered * F.lit(1000.0) / F.col("busy_ms") / F.col("rate_limit")).alias("ratio"),
+        )
+        .groupBy("sink_id")
+        .agg(
+            F.count(F.lit(1)).alias("batches"),
+            F.count_if("near").alias("near_limit"),
+            F.count_if("over").alias("exceeded"),
+            F.max("ratio").alias("peak_ratio"),
+        )
+        .withColumn("near_limit_share", F.col("near_limit") / F.col("batches"))
+    )
+
+
 def printed_vs_counted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines printed against rows counted per run: muted, extra, equal or short."""
     kept = kept_reports(read_reports(spark, base_dir)).where(~F.col("failed"))

@@ -50,3 +50,14 @@ SELECT sink_id, run_id, count(DISTINCT instance) AS instances, count(*) AS batch
        max(rate_limit) AS rate_limit,
        sum(inserts + update_befores + update_afters + deletes) * 1000.0 / sum(busy_ms) AS rows_per_second
 FROM kept WHERE NOT failed AND busy_ms > 0 GROUP BY sink_id, run_id"""
+
+SINK_RATE_HEADROOM_SQL = f"""WITH {KEPT_CTE},
+t AS (SELECT sink_id, inserts + update_befores + update_afters + deletes AS delivered,
+             CAST(rate_limit AS BIGINT) * busy_ms AS allowed, rate_limit, busy_ms
+      FROM kept WHERE rate_limit > 0 AND NOT failed AND busy_ms > 0)
+SELECT sink_id, count(*) AS batches,
+       count(*) FILTER (WHERE delivered * 10000 > allowed * 9) AS near_limit,
+       count(*) FILTER (WHERE delivered * 1000 > allowed) AS exceeded,
+       max(delivered * 1000.0 / busy_ms / rate_limit) AS peak_ratio,
+       count(*) FILTER (WHERE delivered * 10000 > allowed * 9) / count(*) AS near_limit_share
+FROM t GROUP BY sink_id"""

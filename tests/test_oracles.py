@@ -42,6 +42,7 @@ CASES = [
     (feed.live_key_counts, feed_sql.LIVE_KEY_COUNTS_SQL),
     (feed.op_code_profile, feed_sql.OP_CODE_PROFILE_SQL),
     (reports.sink_throughput, reports_sql.SINK_THROUGHPUT_SQL),
+    (reports.sink_rate_headroom, reports_sql.SINK_RATE_HEADROOM_SQL),
     (feed.log_change_feed, feed_sql.LOG_CHANGE_FEED_SQL),
     (feed.log_change_feed_all_mode, feed_sql.LOG_CHANGE_FEED_ALL_MODE_SQL),
     (feed.log_change_feed_muted, feed_sql.MUTED_COUNTERS_SQL),
