@@ -1,0 +1,104 @@
+"""The feed's before-image check on a stream, with each order row's last change as state.
+
+An update or delete carries the row's image before the change; it should equal
+the image the row's previous change left behind. A mismatch means a change
+was lost, reordered or altered between the source and the feed.
+
+``groupBy("row_key").applyInPandasWithState`` walks each key's valid changes of
+a micro-batch in change_id order and keeps the key's last change (id, whether
+it deleted the row, its after image). For every update or delete with a
+before image whose previous change left the row live, it emits the pair of
+images. The images cross into Python and back as JSON built in the JVM, and
+the comparison runs in the JVM with the same typed, NULL-safe equality as the
+batch check, so both agree exactly when changes arrive in change_id order.
+
+A change at or below the key's last applied change_id is a redelivered copy
+(or arrived after a later change of its row) and is skipped, so copies are
+counted once without keeping every change_id seen. State holds one small
+record per key ever changed. A key's rows of one micro-batch are gathered in
+one group; the source's ``maxFilesPerTrigger`` bounds that.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from rowtap.functions.kinds import DELETE, UPDATE_AFTER
+from rowtap.sources.change_feed import FEED_KIND, images_differ, is_valid, with_kind
+
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), False),
+        T.StructField("deleted", T.BooleanType(), False),
+        T.StructField("after", T.StringType(), True),
+    ]
+)
+_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), False),
+        T.StructField("row_key", T.LongType(), False),
+        T.StructField("prev_change_id", T.LongType(), False),
+        T.StructField("_before", T.StringType(), True),
+        T.StructField("_prev_after", T.StringType(), True),
+    ]
+)
+_JSON = {"allowNonNumericNumbers": "true"}
+
+
+def _walk(key, chunks, state):
+    import pandas as pd
+
+    rows = pd.concat(list(chunks), ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values("change_id", kind="stable")
+    last_id, deleted, after = state.get if state.exists else (None, True, None)
+    out_ids, prev_ids, befores, prev_afters = [], [], [], []
+    for cid, kind, before, new_after in zip(
+        rows["change_id"].tolist(), rows["_kind"].tolist(), rows["_before"].tolist(), rows["_after"].tolist()
+    ):
+        cid = int(cid)
+        if last_id is not None and cid <= last_id:
+            continue
+        if kind in (UPDATE_AFTER, DELETE) and isinstance(before, str) and last_id is not None and not deleted:
+            out_ids.append(cid)
+            prev_ids.append(last_id)
+            befores.append(before)
+            prev_afters.append(after)
+        last_id, deleted = cid, kind == DELETE
+        after = None if deleted or not isinstance(new_after, str) else new_after
+    if last_id is not None:
+        state.update((last_id, deleted, after))
+    if out_ids:
+        yield pd.DataFrame(
+            {
+                "change_id": out_ids,
+                "row_key": [int(key[0])] * len(out_ids),
+                "prev_change_id": prev_ids,
+                "_before": befores,
+                "_prev_after": prev_afters,
+            }
+        )
+
+
+def before_image_gaps_stream(stream: DataFrame) -> DataFrame:
+    """Updates and deletes of a feed stream whose before image differs from the row's previous after image.
+
+    Output, in append mode: ``change_id, row_key, prev_change_id``.
+    """
+    image_type = stream.schema["before"].dataType
+    prepared = with_kind(stream).where(is_valid()).select(
+        "row_key",
+        "change_id",
+        F.col(FEED_KIND).alias("_kind"),
+        F.to_json(F.col("before")).alias("_before"),
+        F.to_json(F.col("after")).alias("_after"),
+    )
+    pairs = prepared.groupBy("row_key").applyInPandasWithState(
+        _walk, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    before = F.from_json(F.col("_before"), image_type, _JSON)
+    prev_after = F.from_json(F.col("_prev_after"), image_type, _JSON)
+    return pairs.where(images_differ(before, prev_after)).select("change_id", "row_key", "prev_change_id")

@@ -33,6 +33,7 @@ from rowtap.sources.change_feed import (
     with_kind,
 )
 from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS
+from rowtap.streaming.image_checks import before_image_gaps_stream
 from rowtap.streaming.keyed_state import keyed_changelog_stream
 
 STREAM_METRICS = "logger"
@@ -319,6 +320,20 @@ def run_latest_state(
     return drain(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def run_before_image_gaps(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Append each update or delete whose before image mismatches its row's previous after image.
+
+    Alerts land in ``table_dir`` as ``change_id, row_key, prev_change_id`` as soon
+    as the micro-batch holding the change completes; see
+    :mod:`rowtap.streaming.image_checks` for the state kept per row.
+    """
+    stream = read_stream(spark, "change_feed", source_dir, max_files_per_trigger)
+    gaps = before_image_gaps_stream(stream)
+    return drain(gaps.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint)
+
+
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The live order rows of a state table written by :func:`run_latest_state`."""
     t = spark.read.parquet(state_dir)

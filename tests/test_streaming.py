@@ -196,3 +196,37 @@ def test_write_log_stream_update_mode(spark, tmp_path):
     assert {r.kind for r in lines} == {"+U"}
     final = {max((r for r in lines if t in r.line), key=lambda r: r.line).line for t in ("orders_00", "orders_01")}
     assert final == {"n-toString: +U[sales.orders_00, 5]", "n-toString: +U[sales.orders_01, 5]"}
+
+
+def test_before_image_gaps_stream_equals_batch(spark, tmp_path):
+    from rowtap.plans.feed import before_image_mismatch
+
+    t = dt.datetime(2026, 11, 2, 0, 0, tzinfo=UTC)
+    a, b, c = _image("new", "1.00"), _image("paid", "1.00"), _image("sent", "1.00")
+    rows = []
+
+    def add(cid, op, key, before, after):
+        rows.append((cid, "sales.orders_00", key, op, before, after, t, t, cid))
+
+    add(1, "c", 1, None, a)
+    add(2, "u", 1, a, b)  # before equals the previous after: no alert
+    add(3, "u", 1, a, c)  # before is the image two changes back: alert (3, 1, 2)
+    add(4, "c", 2, None, a)
+    add(5, "d", 2, b, None)  # deletes an image the row never had: alert (5, 2, 4)
+    add(6, "c", 2, None, c)  # re-insert after a delete
+    add(7, "u", 2, c, a)
+    add(8, "u", 3, a, b)  # no earlier change of the row: nothing to compare
+    add(9, "c", 4, None, (None, None, None, None, None, None, None))
+    add(10, "u", 4, (None, None, None, None, None, None, None), a)  # NULL fields compare equal
+    add(11, "c", 5, None, a)
+    add(12, "d", 5, a, None)
+    add(13, "d", 5, b, None)  # previous change deleted the row: no alert
+    src, table, ckpt, base = (str(tmp_path / n) for n in ("src", "gaps", "ckpt", "base"))
+    _write_files(spark, rows, SCHEMAS["change_feed"], src, 3, 0)
+    # A redelivered copy of change 2 arrives in a later micro-batch, after change 3.
+    _write_files(spark, [rows[1]], SCHEMAS["change_feed"], src, 1, 0)
+    sj.run_before_image_gaps(spark, src, table, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == [(3, 1, 2), (5, 2, 4)]
+    spark.createDataFrame(rows + [rows[1]], SCHEMAS["change_feed"]).write.parquet(f"{base}/change_feed.parquet")
+    assert sorted(tuple(r) for r in before_image_mismatch(spark, base).collect()) == got
