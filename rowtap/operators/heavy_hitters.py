@@ -1,7 +1,8 @@
 """Heavy hitters in one pass: mergeable Misra-Gries summaries.
 
-Each task keeps at most ``counters`` candidate keys over its rows (Arrow batches
-are counted with vectorized ``value_counts`` and merged into the summary). When
+Each task keeps at most ``counters`` candidate keys over its rows (each Arrow
+batch is counted with ``value_counts`` and merged into the summary with an Arrow
+``group_by``, so no Python runs per row or per key). When
 the summary overflows, every counter drops by the ``(counters + 1)``-th largest
 value, so a counter underestimates its key's true count in the task by at most
 ``task_rows / (counters + 1)``. The per-task summaries (at most ``counters`` rows
@@ -23,28 +24,39 @@ def _summaries(counters: int, key_type: T.DataType):
     arrow_key = to_arrow_type(key_type)
 
     def run(batches):
+        import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        summary: dict = {}
+        keys = pa.array([], type=arrow_key)
+        counts = np.zeros(0, dtype=np.int64)
         rows = 0
         for batch in batches:
-            col = batch.column(0)
             rows += batch.num_rows
-            vc = pc.value_counts(col)
-            keys = vc.field("values").to_pylist()
-            counts = vc.field("counts").to_pylist()
-            for k, c in zip(keys, counts):
-                summary[k] = summary.get(k, 0) + c
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: c - cut for k, c in summary.items() if c > cut}
-        keys = list(summary.keys())
+            vc = pc.value_counts(batch.column(0).cast(arrow_key))
+            merged = (
+                pa.table(
+                    {
+                        "k": pa.concat_arrays([keys, vc.field("values")]),
+                        "c": pa.concat_arrays([pa.array(counts, type=pa.int64()), vc.field("counts")]),
+                    }
+                )
+                .group_by("k")
+                .aggregate([("c", "sum")])
+            )
+            keys = merged.column("k").combine_chunks()
+            counts = merged.column("c_sum").to_numpy()
+            if len(counts) > counters:
+                # Every counter drops by the (counters + 1)-th largest; those left stay positive.
+                cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
+                keep = counts > cut
+                keys = keys.filter(pa.array(keep))
+                counts = counts[keep] - cut
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(keys + [None], type=arrow_key),
-                pa.array([summary[k] for k in keys] + [0], type=pa.int64()),
-                pa.array([0] * len(keys) + [rows], type=pa.int64()),
+                pa.concat_arrays([keys, pa.array([None], type=arrow_key)]),
+                pa.array(np.append(counts, 0), type=pa.int64()),
+                pa.array(np.append(np.zeros(len(counts), dtype=np.int64), rows), type=pa.int64()),
             ],
             names=["key", "count", "rows"],
         )
@@ -52,13 +64,13 @@ def _summaries(counters: int, key_type: T.DataType):
     return run
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 400) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``df``, with estimated counts.
+def estimated_counts(df: DataFrame, key: str, counters: int = 400) -> DataFrame:
+    """Per-key count estimates merged from one summary per task: ``key, est, rows``.
 
-    Guarantees, for ``N`` rows and error bound ``e = N / (counters + 1)``: every key
-    with at least ``share * N`` rows is reported; a reported key has more than
-    ``share * N - e`` rows; each ``est`` is within ``e`` below the true count.
-    NULL keys are not reported.
+    ``est`` is at most ``N / (counters + 1)`` below the true count of ``N`` rows
+    and never above it; keys a task dropped are missing from its summary. The row
+    with a NULL key carries the row total in ``rows`` (and any NULL-key count).
+    The merge shuffles at most ``counters + 1`` rows per task.
     """
     key_type = df.schema[key].dataType
     schema = T.StructType(
@@ -69,7 +81,18 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
         ]
     )
     parts = df.select(key).mapInArrow(_summaries(counters, key_type), schema)
-    merged = parts.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+    return parts.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 400) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``, with estimated counts.
+
+    Guarantees, for ``N`` rows and error bound ``e = N / (counters + 1)``: every key
+    with at least ``share * N`` rows is reported; a reported key has more than
+    ``share * N - e`` rows; each ``est`` is within ``e`` below the true count.
+    NULL keys are not reported.
+    """
+    merged = estimated_counts(df, key, counters)
     total = merged.select(F.sum("rows")).scalar()
     slack = total / F.lit(float(counters + 1))
     return merged.where(

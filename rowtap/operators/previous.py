@@ -12,11 +12,16 @@ column, about ``rows_per_task`` rows each, and the window runs per
 last row of the nearest earlier non-empty bucket of the same key, from a table
 with one row per hot bucket; only those first rows (one per bucket) join it.
 
-The set of hot keys comes from one aggregation over the input (partial
-aggregation, so skew-safe) and is capped at ``max_hot_keys`` by a top-k; it is
-therefore bounded, and it is the only table broadcast. The choice of hot keys only
-affects speed: any key not split goes through the plain window and gets the
-same answer.
+Hot keys are found without a shuffle per distinct key. Spark's frequent-items
+sketch (``approx_top_k``) over a 64-bit hash of the key tracks ``counters``
+items per task and merges the task sketches, so it reports every key holding
+more than a small share of the rows (the share shrinks as ``counters`` grows)
+and never one it cannot vouch for. The at most ``max_hot_keys`` reported hashes
+are then counted exactly (with their order range) in a second scan that
+broadcasts only them; the sketch's pass also counts the rows, and an input of
+at most ``rows_per_task`` rows skips the second scan. The hot-key table is therefore bounded, and it is the only table
+broadcast. The choice of hot keys only affects speed: any key not split goes
+through the plain window and gets the same answer.
 """
 
 from __future__ import annotations
@@ -30,10 +35,13 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK_CONF = "rowtap.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
+SKETCH_COUNTERS_CONF = "rowtap.skew.sketchCounters"
+DEFAULT_SKETCH_COUNTERS = 10_000
 
 _BUCKET = "_rt_bucket"
 _NB, _LO, _HI = "_rt_nb", "_rt_lo", "_rt_hi"
 _PREV = "_rt_prev"
+_HASH = "_rt_key_hash"
 _LAST = "_rt_is_last"
 
 
@@ -49,13 +57,30 @@ def hot_keys(
     order_col: str,
     rows_per_task: int,
     max_hot_keys: int = MAX_HOT_KEYS,
+    counters: int | None = None,
 ) -> DataFrame | None:
     """Keys with more than ``rows_per_task`` rows, with their bucket count and range.
 
     Returns a small DataFrame (at most ``max_hot_keys`` rows) or None if no key is hot.
+    Candidates come from a sketch tracking ``counters`` items (default from
+    ``rowtap.skew.sketchCounters``, at most 1,000,000); only they are counted exactly.
     """
+    if counters is None:
+        counters = int(df.sparkSession.conf.get(SKETCH_COUNTERS_CONF, str(DEFAULT_SKETCH_COUNTERS)))
+    key_hash = F.xxhash64(*[F.col(k) for k in keys])
+    top = min(max_hot_keys, counters)
+    sketch = F.expr(f"approx_top_k({_HASH}, {top}, {counters})")
+    # One pass: the sketch (at most ``top`` items) and the row count, which
+    # settles the common case of an input too small to hold a hot key.
+    found = df.select(key_hash.alias(_HASH)).agg(sketch.alias("_t"), F.count(F.lit(1)).alias("_rows")).first()
+    if found is None or found["_rows"] <= rows_per_task or not found["_t"]:
+        return None
+    spark = df.sparkSession
+    candidates = spark.createDataFrame([(int(r["item"]),) for r in found["_t"]], f"{_HASH} bigint")
     stats = (
-        df.groupBy(*keys)
+        df.withColumn(_HASH, key_hash)
+        .join(F.broadcast(candidates), _HASH, "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias(_LO), F.max(order_col).alias(_HI))
         .where(F.col("_n") > rows_per_task)
         .orderBy(F.col("_n").desc())
@@ -64,7 +89,6 @@ def hot_keys(
     rows = stats.collect()
     if not rows:
         return None
-    spark = df.sparkSession
     key_schema = [df.schema[k] for k in keys]
     data = [
         tuple(r[k] for k in keys) + (int(math.ceil(r["_n"] / rows_per_task)), float(r[_LO]), float(r[_HI]))
@@ -103,16 +127,21 @@ def with_previous(
     carry: Sequence[str],
     prev_col: str = "_prev",
     rows_per_task: int | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_col``: a struct of ``carry`` columns of the previous row in the key.
 
     ``order`` is the full ordering (column expressions, ties broken as given);
     ``order_col`` is its first, numeric column, used to cut hot keys into ranges.
     NULL keys form their own key. The first row of a key gets a NULL ``prev_col``.
+
+    ``stats_from`` (default ``df``) is where hot keys are sized: a cheaper
+    superset of ``df``'s rows with the same key and order columns, such as the
+    input before a deduplication, so the shuffle behind ``df`` is not run for it.
     """
     limit = _rows_per_task(df, rows_per_task)
     carried = F.struct(*[F.col(f"`{c}`") for c in carry])
-    hot = hot_keys(df, keys, order_col, limit)
+    hot = hot_keys(stats_from if stats_from is not None else df, keys, order_col, limit)
     if hot is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(prev_col, F.lag(carried).over(w))

@@ -462,13 +462,17 @@ def net_change_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def before_image_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Updates and deletes whose before image differs from the row's previous after image."""
-    v = distinct_changes(_valid_tagged(read_feed(spark, base_dir)))
+    valid = _valid_tagged(read_feed(spark, base_dir))
+    v = distinct_changes(valid)
+    # Hot rows are sized on the feed before deduplication: copies only add to a
+    # count, and the deduplicating shuffle is not run twice.
     with_prev = with_previous(
         v,
         ["row_key"],
         [F.col("change_id")],
         "change_id",
         carry=["change_id", FEED_KIND, "after"],
+        stats_from=valid,
     )
     p = F.col("_prev")
     return with_prev.where(

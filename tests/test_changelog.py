@@ -138,3 +138,16 @@ def test_update_before_directly_precedes_its_update_after(spark, tmp_path, all_m
         if k == "-U":
             assert kinds[i + 1] == "+U" and lines[i + 1]["seq"] == lines[i]["seq"]
     assert ("-U" in kinds) == all_mode
+
+
+def test_hot_keys_found_through_overflowing_sketch(spark):
+    from rowtap.operators.previous import hot_keys
+
+    # Key 7 holds a third of the rows, the NULL key 150 rows; 1,500 other keys hold one each.
+    rows = [(7, i) for i in range(900)] + [(None, 10_000 + i) for i in range(150)]
+    rows += [(100 + i, 20_000 + i) for i in range(1_500)]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint").repartition(6)
+    hot = hot_keys(df, ["k"], "seq", rows_per_task=100, counters=64)
+    got = sorted(((r.k, r._rt_nb, r._rt_lo, r._rt_hi) for r in hot.collect()), key=repr)
+    assert got == sorted([(7, 9, 0.0, 899.0), (None, 2, 10_000.0, 10_149.0)], key=repr)
+    assert hot_keys(df, ["k"], "seq", rows_per_task=1_000, counters=64) is None
