@@ -33,7 +33,7 @@ from rowtap.sources.change_feed import (
     with_kind,
 )
 from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS
-from rowtap.streaming.image_checks import before_image_gaps_stream
+from rowtap.streaming.before_images import before_image_gaps_stream
 from rowtap.streaming.keyed_state import keyed_changelog_stream
 
 STREAM_METRICS = "logger"
@@ -327,7 +327,7 @@ def run_before_image_gaps(
 
     Alerts land in ``table_dir`` as ``change_id, row_key, prev_change_id`` as soon
     as the micro-batch holding the change completes; see
-    :mod:`rowtap.streaming.image_checks` for the state kept per row.
+    :mod:`rowtap.streaming.before_images` for the state kept per row.
     """
     stream = read_stream(spark, "change_feed", source_dir, max_files_per_trigger)
     gaps = before_image_gaps_stream(stream)
