@@ -11,9 +11,7 @@ still evaluates every row and counts it.
 from __future__ import annotations
 
 import json
-import os
 import uuid
-import zipfile
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,37 +35,14 @@ from rowtap.operators.logger_source import (
     list_files,
     read_text,
 )
-from rowtap.storage import shared_root
+from rowtap.shipping import ship_package
 
 # Schema of one record in a per-task log file.
 RECORD_SCHEMA = "line string, kind string, seq bigint, sub_seq int"
 
-_SHIPPED: set[int] = set()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers by adding it as a Python file."""
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    zip_path = f"{shared_root(spark)}/rowtap-pkg-{uuid.uuid4().hex}.zip"
-    local = zip_path[len("file:"):] if zip_path.startswith("file:") else zip_path
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with zipfile.ZipFile(local, "w") as zf:
-            for root, _dirs, files in os.walk(pkg_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        sc.addPyFile(local)
-    _SHIPPED.add(id(sc))
-
-
 def register(spark: SparkSession) -> None:
     """Register the ``logger`` data source with ``spark`` (idempotent)."""
-    _ship_package(spark)
+    ship_package(spark)
     spark.dataSource.register(LoggerDataSource)
 
 
