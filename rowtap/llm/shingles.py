@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,29 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The hashes of each text's words, in order; none for NULL and empty texts."""
+class Words(NamedTuple):
+    """The words of neighbouring texts: their bytes, where each starts, its length and hash, and each text's range."""
+
+    data: np.ndarray
+    at: np.ndarray
+    length: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def scan_words(texts: pa.Array) -> Iterator[Words]:
+    """Find and hash the words of all texts, some texts at a time; NULL counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
-        begins = offsets[first : last + 1] - offsets[first]
-        yield from _hash_chunk(data[offsets[first] : offsets[last]], begins)
+        yield _scan(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
-def _hash_chunk(data: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
+def _scan(data: np.ndarray, begins: np.ndarray) -> Words:
     solid = ~_SPACES[data]
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
@@ -44,18 +54,23 @@ def _hash_chunk(data: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
     starts[heads] = solid[heads]  # a text's first letter starts a word, whatever the text before it ends in
     at = np.flatnonzero(starts)
     if not len(at):
-        yield from (np.array([], np.uint64) for _ in begins[1:])
-        return
-    # What stands before the first word is cut off, so that each byte belongs to the word before or around it.
-    data, solid, begins, at = data[at[0] :], solid[at[0] :], np.maximum(begins - at[0], 0), at - at[0]
-    place = np.arange(len(data)) - np.repeat(at, np.diff(at, append=len(data)))
+        none = np.array([], np.uint64)
+        return Words(data, at, at, none, np.zeros(len(begins), np.int64))
+    # From here on each byte belongs to the word that it is in or follows.
+    first = at[0]
+    place = np.arange(first, len(data)) - np.repeat(at, np.diff(at, append=len(data)))
     powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _BASE))
-    values = _LETTERS[data] * powers[place]
-    values[~solid] = 0
-    hashes = scramble(np.add.reduceat(values, at))
-    bounds = np.searchsorted(at, begins)
-    for a, b in zip(bounds, bounds[1:]):
-        yield hashes[a:b]
+    values = _LETTERS[data[first:]] * powers[place]
+    values[~solid[first:]] = 0
+    length = np.add.reduceat(solid[first:].astype(np.int64), at - first)
+    return Words(data, at, length, scramble(np.add.reduceat(values, at - first)), np.searchsorted(at, begins))
+
+
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of each text's words, in order; none for NULL and empty texts."""
+    for words in scan_words(texts):
+        for a, b in zip(words.bounds, words.bounds[1:]):
+            yield words.hashes[a:b]
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
