@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtap.llm.common import free_name, quoted, read, stored
@@ -34,6 +34,8 @@ from rowtap.shipping import ship_package
 
 # N-grams that one search task should hold.
 TASK_SIZE = 2_000_000
+# Size of the map that tells which texts the search needs: 8 MB.
+MAP_BITS = 26
 
 
 def _node(grams: np.ndarray) -> int:
@@ -164,6 +166,30 @@ def _search(width: int, percent: int):
     return run
 
 
+def _may_hold(keys: DataFrame, key: str) -> Column:
+    """A test for column ``key``: true for every value in ``keys``, and for few others.
+
+    The values set bits of a map of fixed size, which all executors get. The more there
+    are, the more others pass; none is ever missed.
+    """
+    place = f"shiftrightunsigned({key}, {64 - MAP_BITS})"
+    set_bits = keys.groupBy(F.expr(f"cast({place} div 64 as int) AS word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int))) AS bits")
+    )
+    found = set_bits.toPandas()
+    bitmap = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def held(values: pd.Series) -> pd.Series:
+        place = values.to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)
+        words = shared.value[(place >> np.uint64(6)).astype(np.int64)].view(np.uint64)
+        return pd.Series((words >> (place & np.uint64(63))) & np.uint64(1) == 1)
+
+    return held(F.col(key))
+
+
 def similar_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, task_size: int = TASK_SIZE
 ) -> DataFrame:
@@ -212,8 +238,9 @@ def similar_groups(
     )
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(bins)).alias("of"), F.lit(-1).cast("long").alias("i"), F.lit(-1).cast("long").alias("j")))
     tasks = placed.select("node", "row", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(small)).alias("task"))
-    with_text = keyed.join(
-        tasks, keyed["doc_id"].eqNullSafe(F.col("row.doc_id")) & (keyed["text_key"] == F.col("row.text_key"))
+    needed = keyed.where(_may_hold(texts.select("row.text_key"), "text_key"))
+    with_text = needed.join(
+        tasks, needed["doc_id"].eqNullSafe(F.col("row.doc_id")) & (needed["text_key"] == F.col("row.text_key"))
     ).select("task", "node", "text")
     links = with_text.groupBy("task").applyInPandas(_search(width, percent), "a bigint, b bigint")
     groups = components(links)
