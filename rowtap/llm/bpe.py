@@ -20,10 +20,9 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +36,11 @@ SPLIT = (
 )
 CUT = re.compile(r" (?=\S)")
 # Chunks of text whose ids a worker remembers before it starts again.
-REMEMBERED = 2_000_000
-# What the column at work is called on its way through Python.
+REMEMBERED = 500_000
+# What columns to work on are called on their way to Python.
 SOURCE = "_source"
+# Rows worked on at a time.
+ROWS = 500
 EMPTY = np.array([], np.uint32)
 # Above every rank: the two never join.
 NEVER = 1 << 40
@@ -59,7 +60,12 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace():
             raise _OpenChunk
-        ids = self.vocabulary._encode_chunk(" " + chunk)
+        if chunk.isalpha():
+            ids = array("I", self.vocabulary.encode_piece((" " + chunk).encode().decode("latin-1"))).tobytes()
+        elif chunk[-1] in ",." and chunk[:-1].isalpha():
+            ids = self[chunk[:-1]] + self.vocabulary.stops[chunk[-1]]
+        else:
+            ids = self.vocabulary._encode_chunk(" " + chunk)
         if len(chunk) <= 64:
             self[chunk] = ids
         return ids
@@ -81,6 +87,7 @@ class Vocabulary:
         self.halves: dict[str, tuple[str, str]] = {}
         self.within: dict[str, str] = {}
         self.known = _Chunks(self)
+        self.stops = {c: self._encode_chunk(c) for c in ",." if c in self.ids}
 
     def _halves(self, token: str) -> tuple[str, str]:
         """The two tokens that merging joins last on the way to ``token``."""
@@ -132,7 +139,7 @@ class Vocabulary:
         if piece in self.ids:
             return [self.ids[piece]]
         reach, within, fits, size = self.trie.longest_prefix, self.within, self.fits, self.longest
-        dead: set[int] = set()
+        dead: set[int] | tuple = ()
         chosen: list[str] = []
         at, before, end = 0, "", len(piece)
         ahead = piece[: reach(piece[:size])]
@@ -142,6 +149,7 @@ class Vocabulary:
             if token is None:
                 token = self._token_in(ahead)
             if not token:
+                dead = dead or set()
                 dead.add(at)
                 at -= len(before)
                 ahead = chosen.pop()[:-1]
@@ -203,23 +211,6 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def _map_column(df: DataFrame, source: str, out: str, kind: T.DataType, ranks: bytes, fill) -> DataFrame:
-    """``df`` with column ``out``, which ``fill(vocabulary, values of source)`` makes batch by batch."""
-    spark = df.sparkSession
-    ship_package(spark)
-    shared, name = spark.sparkContext.broadcast(ranks), hashlib.sha256(ranks).hexdigest()
-    kept = df.select(*[quoted(c) for c in df.columns if c.lower() != out.lower()], quoted(source).alias(SOURCE))
-    schema = T.StructType([*kept.schema.fields[:-1], T.StructField(out, kind)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(name, shared)
-        for batch in batches:
-            *rest, values = batch.columns
-            yield pa.RecordBatch.from_arrays([*rest, fill(vocabulary, values)], names=schema.names)
-
-    return kept.mapInArrow(run, schema)
-
-
 def _encode_all(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     ids = [vocabulary.encode(text.as_py() or "") for text in texts]
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -227,35 +218,62 @@ def _encode_all(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
 
 
 def _decode_all(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
-    return pa.array([vocabulary.decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.binary())
+    return pa.array([vocabulary.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.binary())
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of column ``text`` as column ``out`` (array of int).
+def _pack_all(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    return pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else None for x in lists], pa.binary())
 
-    ``ranks`` is the content of a rank file (:func:`read_ranks`). NULL and empty texts
-    have no ids. A column already called ``out`` is replaced; rows stay as they are.
-    """
-    return _map_column(docs, text, out, T.ArrayType(T.IntegerType()), ranks, _encode_all)
 
+# What a step makes of a column: the new column's type, and how.
+ENCODE = T.ArrayType(T.IntegerType()), _encode_all
+DECODE = T.BinaryType(), _decode_all
+PACK = T.BinaryType(), _pack_all
 
-def decode_ids(df: DataFrame, ranks: bytes, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """``df`` with the bytes that column ``ids`` stands for as column ``out`` (binary).
 
-    Bytes, because single ids can stand for parts of a letter. No ids give no bytes,
-    NULL gives NULL. A column already called ``out`` is replaced.
+def add_columns(df: DataFrame, ranks: bytes, *steps: tuple[str, str, tuple]) -> DataFrame:
+    """``df`` with one more column for each of ``steps``: source column, new column, and what to do.
+
+    ``ENCODE`` turns texts into token ids, NULL and empty ones into none. ``DECODE`` turns
+    ids into the bytes that they stand for: bytes, because an id can stand for a part of
+    a letter. ``PACK`` writes ids as little-endian unsigned 32-bit integers, the layout
+    that training loaders map into memory. NULL ids stay NULL. ``ranks`` is the content of
+    a rank file (:func:`read_ranks`). A column with a new column's name is replaced; rows
+    stay as they are. All steps run in one pass, a few hundred rows at a time.
     """
-    return _map_column(df, ids, out, T.BinaryType(), ranks, _decode_all)
+    spark = df.sparkSession
+    ship_package(spark)
+    shared, name = spark.sparkContext.broadcast(ranks), hashlib.sha256(ranks).hexdigest()
+    made = {out.lower() for _, out, _ in steps}
+    kept = [c for c in df.columns if c.lower() not in made]
+    columns = {c.lower() for c in df.columns}
+    sources = [s for i, (s, _, _) in enumerate(steps) if s.lower() in columns and s not in [out for _, out, _ in steps[:i]]]
+    inputs = df.select(*[quoted(c) for c in kept], *[quoted(c).alias(f"{SOURCE}{i}") for i, c in enumerate(sources)])
+    schema = T.StructType([*inputs.schema.fields[: len(kept)], *[T.StructField(out, kind) for _, out, (kind, _) in steps]])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(name, shared)
+        for whole in batches:
+            for first in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(first, ROWS)
+                held = dict(zip(sources, batch.columns[len(kept) :]))
+                for source, out, (_, make) in steps:
+                    held[out] = make(vocabulary, held[source])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[: len(kept)], *[held[out] for _, out, _ in steps]], names=schema.names
+                )
+
+    return inputs.mapInArrow(run, schema)
 
-def packed(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
 
-    @F.pandas_udf("binary")
-    def pack(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda x: np.asarray(x, "<u4").tobytes())
+def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "token_ids") -> DataFrame:
+    """``docs`` with the token ids of column ``text`` as column ``out`` (see :func:`add_columns`)."""
+    return add_columns(docs, ranks, (text, out, ENCODE))
 
-    return pack(ids)
+
+def decode_ids(df: DataFrame, ranks: bytes, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+    """``df`` with the bytes that column ``ids`` stands for as column ``out`` (see :func:`add_columns`)."""
+    return add_columns(df, ranks, (ids, out, DECODE))
 
 
 def token_digests(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -265,10 +283,11 @@ def token_digests(spark: SparkSession, base_dir: str, ranks_path: str | None = N
     ``ranks_path`` defaults to the 50k byte-level vocabulary in ``TOKENIZER_DIR``.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    steps = ("text", "token_ids", ENCODE), ("token_ids", "decoded", DECODE), ("token_ids", "packed", PACK)
+    return add_columns(docs, ranks, *steps).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
