@@ -27,8 +27,7 @@ class Pacer:
         self.rate = rate
         self.clock = clock
         self.sleep = sleep
-        self.start: float | None = None
-        self.granted = 0
+        self.due: float | None = None
 
     def slice_size(self) -> int:
         """Rows per slice: about 50 ms worth of rows, at least one."""
@@ -36,23 +35,23 @@ class Pacer:
 
     def next_due(self) -> float:
         """Clock time at which the next rows may be delivered."""
-        if self.start is None:
-            return self.clock()
-        return self.start + self.granted / self.rate
+        return self.clock() if self.due is None else self.due
 
-    def _wait_until(self, t: float) -> None:
+    def _wait(self) -> float:
+        """Wait until the next rows are due; return the time."""
         now = self.clock()
-        if t > now:
-            self.sleep(t - now)
+        if self.due is not None and self.due > now:
+            self.sleep(self.due - now)
+            return self.due
+        return now
 
     def acquire(self, n: int) -> None:
-        """Block until ``n`` more rows may be delivered."""
-        if self.start is None:
-            self.start = self.clock()
-        self._wait_until(self.start + self.granted / self.rate)
-        self.granted += n
+        """Block until ``n`` more rows may be delivered.
+
+        Time in which no rows came isn't saved up: after a pause the rate holds from now on.
+        """
+        self.due = self._wait() + n / self.rate
 
     def finish(self) -> None:
         """Wait out the share of time of the rows already delivered."""
-        if self.start is not None:
-            self._wait_until(self.start + self.granted / self.rate)
+        self._wait()

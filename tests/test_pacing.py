@@ -44,3 +44,17 @@ def test_no_rows_no_wait():
 def test_rate_must_be_positive():
     with pytest.raises(ValueError):
         Pacer(0)
+
+
+def test_a_pause_is_not_saved_up():
+    clock = FakeClock()
+    p = Pacer(10, clock=clock, sleep=clock.sleep)
+    p.acquire(1)
+    clock.now += 60
+    start, delivered = clock.now, 0
+    while True:
+        p.acquire(1)
+        if clock.now >= start + 1 - 1e-6:
+            break
+        delivered += 1
+    assert delivered == 10
