@@ -18,3 +18,11 @@ def trim_ws(c: Column) -> Column:
 def py_trim_ws(s: str) -> str:
     """Python twin of :func:`trim_ws`."""
     return s.strip(WHITE_SPACE)
+
+
+# How rows are written as JSON on their way through stream state: nothing is lost, microseconds included.
+STATE_JSON = {
+    "allowNonNumericNumbers": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}

@@ -4,8 +4,8 @@
 changelog mode (dropping ``-U`` unless ``all-changelog-mode``), observes the
 four per-kind counters in the JVM, renders each row in the JVM, and hands the
 lines to the ``logger`` data source, whose tasks pace and print them. A muted
-sink without a rate limit needs no Python at all: it is a ``noop`` write that
-still evaluates every row and counts it.
+sink hands over only each row's kind and a hash of its payload, so that every
+row is evaluated and every task logs its mute notice.
 """
 
 from __future__ import annotations
@@ -52,7 +52,11 @@ def create_logger_table(spark: SparkSession, name: str, columns_ddl: str) -> Non
     Options belong on each ``INSERT INTO <name> WITH (...)`` statement.
     """
     register(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if (about.get("Provider") or "").lower() != "logger":
+            raise ValueError(f"{name} exists and isn't a logger table")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING logger")
 
 
@@ -112,22 +116,16 @@ def write_log(
     obs = Observation(f"logger-{uuid.uuid4().hex}")
     delivered = delivered.observe(obs, *kind_counters(kind), F.count(F.lit(1)).alias("rows"))
 
-    if opts.mute_output and not opts.rate_limited:
-        delivered.write.format("noop").mode("overwrite").save()
-    else:
-        register(spark)
-        frame = _sink_frame(delivered, opts, log_dir, fields, record_fields=record_fields)
-        writer = (
-            frame.write.format("logger")
-            .mode("append")
-            .options(**opts.to_options())
-            .option(INPUT_OPTION, RENDERED)
-        )
-        if log_dir:
-            writer = writer.option(LOG_DIR, log_dir)
-        if manifest:
-            writer = writer.option(MANIFEST_OPTION, manifest)
-        writer.save()
+    register(spark)
+    frame = _sink_frame(delivered, opts, log_dir, fields, record_fields=record_fields)
+    writer = (
+        frame.write.format("logger").mode("append").options(**opts.to_options()).option(INPUT_OPTION, RENDERED)
+    )
+    if log_dir:
+        writer = writer.option(LOG_DIR, log_dir)
+    if manifest:
+        writer = writer.option(MANIFEST_OPTION, manifest)
+    writer.save()
     got = obs.get
     result = {name: int(got.get(name) or 0) for name in COUNTER_NAMES}
     result["rows"] = int(got.get("rows") or 0)
@@ -150,8 +148,9 @@ def _sink_frame(
     if KIND_COL in cols:
         keep.append(F.col(KIND_COL))
     if opts.mute_output:
-        # Muted and paced: send only the kind, but keep the payload evaluated.
-        digest = F.xxhash64(*[F.col(f"`{c}`") for c in payload_columns(delivered)] or [F.lit(0)])
+        # Muted: send only the kind, but keep the payload evaluated. Maps have no hash, their text has.
+        plain = lambda c: F.col(f"`{c}`").cast("string") if "map<" in delivered.schema[c].dataType.simpleString() else F.col(f"`{c}`")
+        digest = F.xxhash64(*[plain(c) for c in payload_columns(delivered)] or [F.lit(0)])
         return delivered.select(*keep, digest.alias("_digest"))
     printed = fields if fields is not None else [c for c in payload_columns(delivered) if c not in record_fields]
     line = prefix(identifier if identifier is not None else opts.print_identifier, row_text(delivered, printed))

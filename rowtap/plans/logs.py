@@ -15,7 +15,7 @@ from rowtap.operators.logger_source import LOGGER_NAME
 from rowtap.sources.tables import read_table
 
 # The two start-up notices of a sink instance, as regular expressions.
-RATE_NOTICE_PATTERN = r"^Sink output rate is limited to ([+-]?[0-9]+) records per second\.$"
+RATE_NOTICE_PATTERN = r"^Sink output rate is limited to ([+-]?[0-9]+) records per second\.\z"
 MUTE_NOTICE_TEXT = "All records would be discarded because `mute-output` is set."
 METRIC_FAILURE_PREFIX = "Failed to get metric group"
 
@@ -34,7 +34,7 @@ def sink_lines(records: DataFrame) -> DataFrame:
     """
     msg = F.col("message")
     pos = F.instr(msg, SEPARATOR)
-    rest = F.substring(msg, pos + F.lit(len(SEPARATOR)), F.lit(1 << 30))
+    rest = F.substr(msg, pos + F.lit(len(SEPARATOR)))
     code = F.regexp_extract(rest, _KIND_PATTERN, 1)
     accepted = (
         (F.col("logger_name") == F.lit(LOGGER_NAME))

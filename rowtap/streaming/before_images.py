@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rowtap.functions.text import STATE_JSON
 from rowtap.functions.kinds import DELETE, UPDATE_AFTER
 from rowtap.sources.change_feed import FEED_KIND, images_differ, is_valid, with_kind
 
@@ -45,7 +46,6 @@ _OUT_SCHEMA = T.StructType(
         T.StructField("_prev_after", T.StringType(), True),
     ]
 )
-_JSON = {"allowNonNumericNumbers": "true"}
 
 
 def _walk(key, chunks, state):
@@ -93,12 +93,12 @@ def before_image_gaps_stream(stream: DataFrame) -> DataFrame:
         "row_key",
         "change_id",
         F.col(FEED_KIND).alias("_kind"),
-        F.to_json(F.col("before")).alias("_before"),
-        F.to_json(F.col("after")).alias("_after"),
+        F.to_json(F.col("before"), STATE_JSON).alias("_before"),
+        F.to_json(F.col("after"), STATE_JSON).alias("_after"),
     )
     pairs = prepared.groupBy("row_key").applyInPandasWithState(
         _walk, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    before = F.from_json(F.col("_before"), image_type, _JSON)
-    prev_after = F.from_json(F.col("_prev_after"), image_type, _JSON)
+    before = F.from_json(F.col("_before"), image_type, STATE_JSON)
+    prev_after = F.from_json(F.col("_prev_after"), image_type, STATE_JSON)
     return pairs.where(images_differ(before, prev_after)).select("change_id", "row_key", "prev_change_id")

@@ -240,20 +240,17 @@ def run_windowed_kind_counts(
     table_dir: str,
     checkpoint: str,
     width: str = "10 minutes",
-    lateness: str = "30 days",
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Changelog rows per tumbling commit-time window and kind, on the stream.
 
-    The watermark's lateness bounds the state kept for open windows; rows later
-    than it would be dropped, so it must cover the feed's disorder. Each
-    micro-batch upserts the windows it changed into ``table_dir`` (update mode).
+    There is no watermark, so no row is dropped as late, however late it comes; the
+    state holds one count per window and kind. Each micro-batch upserts the windows it changed into ``table_dir`` (update mode).
     """
     stream = read_stream(spark, "change_feed", source_dir, max_files_per_trigger)
     rows = kind_rows(stream.where(F.col("committed_at").isNotNull()), all_mode=True)
     counts = (
-        rows.withWatermark("committed_at", lateness)
-        .groupBy(F.window("committed_at", width).alias("w"), F.col(KIND_COL).alias("kind"))
+        rows.groupBy(F.window("committed_at", width).alias("w"), F.col(KIND_COL).alias("kind"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kind", "n")
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rowtap.functions.text import STATE_JSON
 from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, UPDATE_BEFORE
 
 _STATE_SCHEMA = T.StructType([T.StructField("row", T.StringType(), True)])
@@ -106,12 +107,12 @@ def keyed_changelog_stream(
         *needed,
         flag.alias("_rt_del"),
         loud.alias("_rt_emits"),
-        F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_rt_payload"),
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), STATE_JSON).alias("_rt_payload"),
     )
     walked = prepared.groupBy(*keys).applyInPandasWithState(
         _walker(arrival_order, seq_col), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    parsed = F.from_json(F.col("_rt_payload"), payload_type, {"allowNonNumericNumbers": "true"})
+    parsed = F.from_json(F.col("_rt_payload"), payload_type, STATE_JSON)
     return walked.select(KIND_COL, SEQ_COL, SUB_SEQ_COL, parsed.alias("_p")).select(
         KIND_COL, SEQ_COL, SUB_SEQ_COL, *[F.col("_p")[c].alias(c) for c in cols]
     )

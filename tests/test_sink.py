@@ -187,3 +187,16 @@ def test_feed_logger_quarantines_full_rows_in_the_same_pass(spark, sf):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     counters = rowtap.read_counters(run.log_dir)
     assert counters["rows"] == rowtap.read_log(spark, run.log_dir).count()
+
+
+def test_muted_sink_takes_map_columns(spark):
+    df = spark.range(3).select("id", F.create_map(F.lit("a"), F.col("id")).alias("m"))
+    got = rowtap.write_log(df, mute_output=True)
+    assert (got["numberOfInsertRecords"], got["printed"]) == (3, 0)
+
+
+def test_create_logger_table_keeps_other_tables(spark):
+    spark.range(1).write.mode("overwrite").saveAsTable("not_a_log")
+    with pytest.raises(ValueError):
+        create_logger_table(spark, "not_a_log", "a INT")
+    assert spark.table("not_a_log").count() == 1

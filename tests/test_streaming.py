@@ -230,3 +230,12 @@ def test_before_image_gaps_stream_equals_batch(spark, tmp_path):
     assert got == [(3, 1, 2), (5, 2, 4)]
     spark.createDataFrame(rows + [rows[1]], SCHEMAS["change_feed"]).write.parquet(f"{base}/change_feed.parquet")
     assert sorted(tuple(r) for r in before_image_mismatch(spark, base).collect()) == got
+
+
+def test_stream_state_keeps_microseconds(spark):
+    from rowtap.functions.text import STATE_JSON
+
+    df = spark.sql("SELECT timestamp'2026-11-02 00:00:00.000801' AS t, timestamp_ntz'2026-11-02 00:00:00.000801' AS n")
+    there = df.select(F.to_json(F.struct("t", "n"), STATE_JSON).alias("j"))
+    back = there.select(F.from_json("j", df.schema, STATE_JSON).alias("r")).select("r.*")
+    assert back.collect() == df.collect()
