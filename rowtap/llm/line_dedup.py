@@ -104,8 +104,8 @@ def remove_repeats(docs: DataFrame, noise: int = NOISE, sure: int = SURE, remove
     lines (empty if none), replacing one already there. NULL and empty texts stay as
     they are. Rows repeated exactly are one document and lose the same lines.
     """
-    # Stored so that its true size decides how it is joined with the texts.
-    gone = stored(repeated_lines(docs.select("doc_id", "text"), noise, sure), "repeated-lines")
+    # It grows with the corpus, so it is merged with the texts at every size and never broadcast.
+    gone = stored(repeated_lines(docs.select("doc_id", "text"), noise, sure), "repeated-lines").hint("merge")
     of, places = free_name(docs.columns, "_of"), free_name(docs.columns, "_places")
     gone = gone.select(F.col("doc").alias(of), F.col("places").alias(places))
     matched = F.col("doc_id").eqNullSafe(F.col(of)["id"]) & (F.xxhash64("text") == F.col(of)["text"])

@@ -273,7 +273,8 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     key, of, at = (free_name(docs.columns, n) for n in ("_key", "_of", "_at"))
     keyed = docs.withColumn(key, F.xxhash64("text"))
     gone = gone.select(F.col("doc_id").alias(of), F.col("text_key").alias(at))
-    kept = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col(of)) & (F.col(key) == F.col(at)), "left_anti")
+    # Merged at every size, as it grows with the corpus.
+    kept = keyed.join(gone.hint("merge"), F.col("doc_id").eqNullSafe(F.col(of)) & (F.col(key) == F.col(at)), "left_anti")
     return kept.select(*[quoted(c) for c in docs.columns])
 
 
