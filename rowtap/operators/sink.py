@@ -54,7 +54,8 @@ def create_logger_table(spark: SparkSession, name: str, columns_ddl: str) -> Non
     register(spark)
     if spark.catalog.tableExists(name):
         about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        if (about.get("Provider") or "").lower() != "logger":
+        # A table of a Python data source has the source's name and no provider.
+        if about.get("Provider", about.get("Name")) != "logger":
             raise ValueError(f"{name} exists and isn't a logger table")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING logger")

@@ -200,3 +200,9 @@ def test_create_logger_table_keeps_other_tables(spark):
     with pytest.raises(ValueError):
         create_logger_table(spark, "not_a_log", "a INT")
     assert spark.table("not_a_log").count() == 1
+
+
+def test_create_logger_table_replaces_an_older_one(spark):
+    create_logger_table(spark, "a_log", "a INT")
+    create_logger_table(spark, "a_log", "b STRING")
+    assert spark.sql("DESCRIBE a_log").first()[0] == "b"
