@@ -195,8 +195,8 @@ def test_muted_sink_takes_map_columns(spark):
     assert (got["numberOfInsertRecords"], got["printed"]) == (3, 0)
 
 
-def test_create_logger_table_keeps_other_tables(spark):
-    spark.range(1).write.mode("overwrite").saveAsTable("not_a_log")
+def test_create_logger_table_keeps_other_tables(spark, tmp_path):
+    spark.range(1).write.option("path", str(tmp_path / "t")).saveAsTable("not_a_log")
     with pytest.raises(ValueError):
         create_logger_table(spark, "not_a_log", "a INT")
     assert spark.table("not_a_log").count() == 1
