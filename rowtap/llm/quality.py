@@ -197,9 +197,11 @@ def filter_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     """
     names = [f"c{i}" for i in range(len(docs.columns))]
     row = F.struct(*[quoted(c).alias(n) for c, n in zip(docs.columns, names)]).alias("row")
-    narrow = docs.select(F.col("doc_id"), quoted(stratum).alias("lang"), F.col("text"))
-    cutoffs = stored(safe_cutoffs(measure(narrow).drop("text"), labels), "quality-cutoffs")
-    judged = judge(measure(docs.select(row, quoted(stratum).alias("lang"), F.col("text"))), cutoffs)
+    # Measuring costs far more than writing the texts once more, so it is done once for both steps.
+    measured = stored(
+        measure(docs.select(row, F.col("doc_id"), quoted(stratum).alias("lang"), F.col("text"))).drop("text"), "quality-measures"
+    )
+    judged = judge(measured, stored(safe_cutoffs(measured, labels), "quality-cutoffs"))
     return judged.where("kept").select(*[F.col("row")[n].alias(c) for c, n in zip(docs.columns, names)])
 
 
