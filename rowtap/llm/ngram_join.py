@@ -6,8 +6,10 @@ two steps:
 
 1. **Who could link.** Similar sets differ in few n-grams. The range of hashes is
    cut into more parts than that, so one part at least is the same in both sets;
-   the contents of each part, hashed, are a set's marks. Sets that share a mark
-   are candidates, and chains of candidates are searched together.
+   the contents of each part, hashed, are a set's marks. There are some parts to
+   spare, so each set leaves out as many of its most frequent marks, which come from
+   what many texts share. Sets that still share a mark are candidates, and chains of
+   candidates are searched together.
 2. **T-occurrence search** (DivideSkip). Inverted lists say which sets hold an
    n-gram. Partners of a set occur on at least T of its lists. Its shortest lists
    are merged, and what occurs there often enough is probed in the long ones.
@@ -43,73 +45,95 @@ def _node(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(scramble(grams + np.uint64(len(grams)))).view(np.int64))
 
 
-def _marks(grams: np.ndarray, percent: int) -> np.ndarray:
+def _marks(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     """Marks of a set, of which any two different sets with ``percent`` similarity share one.
 
     Sizes fall into bands, each ``100 / percent`` times as wide as the one before, so
     sizes of similar sets lie in the same band or in neighbouring ones. A set has marks
-    for its own band and for the next, whose sets it is compared with.
+    for its own band and for the next, whose sets it is compared with. A mark is odd if
+    its band is. Also returns how many of the even and of the odd marks can be left out,
+    if all sets leave out those that come first in the same order.
     """
     step = math.log(100 / percent)
     band = int(math.log(len(grams)) / step + 1e-9)
-    marks = []
+    marks, spare = [grams[:0]], [0, 0]
     for level in (band, band + 1):
         largest = math.ceil(math.exp((level + 1) * step)) + 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
         if not differ:
             continue  # such small sets are similar only if they are equal
-        parts = differ + 3 + differ // 8
+        equal = 3 + differ // 8
+        parts = differ + equal
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         held = np.add.reduceat(scramble(grams), starts)
         salt = np.uint64(level * 2)
-        marks.append(scramble(held + part[starts] * np.uint64(0x9E3779B97F4A7C15) + salt))
-        if parts - len(starts) >= parts - differ:
-            # The equal parts may all be empty, in both sets. Then the first n-grams by hash serve as marks.
+        own = [scramble(held + part[starts] * np.uint64(0x9E3779B97F4A7C15) + salt)]
+        # Equal parts may be empty in both sets, and empty parts have no mark.
+        empty = parts - len(starts)
+        spare[level % 2] = max(0, equal - 1 - empty)
+        if empty >= equal:
+            # All equal parts may be empty. Then the first n-grams by hash serve as marks.
             enough = len(grams) - -(-len(grams) * percent // 100) + 1
-            marks.append(scramble(grams[:enough] + salt + np.uint64(1)))
-    return np.concatenate(marks) if marks else grams[:0]
+            own.append(scramble(grams[:enough] + salt + np.uint64(1)))
+        marks.append(np.concatenate(own) & ~np.uint64(1) | np.uint64(level % 2))
+    return np.concatenate(marks), spare
 
 
 def _describe(width: int, percent: int):
-    """Per text: node, size of its set, and marks. Within a batch only the first set with a mark keeps it."""
+    """Per text: node, size of its set, and marks. Within a batch only the first of equal sets has marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, marks = [], [], []
+            nodes, sizes, marks, spare = [], [], [], []
             seen: set[int] = set()
             for words in word_hashes(batch.column("text")):
                 grams = shingle_set(words, width)
                 sizes.append(len(grams))
                 nodes.append(_node(grams) if len(grams) else None)
                 new = len(grams) and nodes[-1] not in seen
-                marks.append(_marks(grams, percent) if new else grams[:0])
+                found = _marks(grams, percent) if new else (grams[:0], None)
+                marks.append(found[0])
+                spare.append(found[1])
                 seen.add(nodes[-1])
+            cut = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             flat = np.concatenate([*marks, np.array([], np.uint64)]).view(np.int64)
-            owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-            _, first, which = np.unique(flat, return_index=True, return_inverse=True)
-            hub = owner[first][which]
-            own = hub == owner
-            pairs = np.unique(np.stack([owner[~own], hub[~own]]), axis=1) if len(flat) else np.zeros((2, 0), np.int64)
-            names = np.array([n or 0 for n in nodes], np.int64)
-            cut = lambda values, of: pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(of, np.arange(len(nodes) + 1)).astype(np.int32)), pa.array(values)
-            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("text_key"),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
-                    cut(flat[own], owner[own]),
-                    cut(names[pairs[1]], pairs[0]),
+                    pa.ListArray.from_arrays(pa.array(cut), pa.array(flat)),
+                    pa.array(spare, pa.list_(pa.int32())),
                 ],
-                names=["doc_id", "text_key", "node", "size", "marks", "near"],
+                names=["doc_id", "text_key", "node", "size", "marks", "spare"],
             )
 
     return run
 
 
+def _candidates(described: DataFrame) -> DataFrame:
+    """Pairs ``node, near`` that connect all sets with a mark in common, the most frequent marks aside."""
+    by_mark = Window.partitionBy("mark")
+    shared = (
+        described.select(F.explode("marks").alias("mark"), "node")
+        .select("mark", "node", F.count(F.lit(1)).over(by_mark).alias("n"), F.min("node").over(by_mark).alias("a"), F.max("node").over(by_mark).alias("b"))
+        .where("a != b")
+        .select("mark", "node", "n")
+        .distinct()
+    )
+    spare = described.where("spare IS NOT NULL").groupBy("node").agg(F.first("spare").alias("spare"))
+    odd = F.col("mark").bitwiseAND(F.lit(1))
+    frequent_first = Window.partitionBy("node", odd).orderBy(F.desc("n"), "mark")
+    kept = (
+        shared.join(spare, "node")
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where(F.col("place") > F.get("spare", odd.cast("int")))
+    )
+    return kept.select("node", F.min("node").over(by_mark).alias("near")).where("node != near").distinct()
+
+
 def divide_skip(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each of ``sets`` (sorted, distinct hashes), the first set of its component.
 
@@ -210,19 +234,12 @@ def similar_groups(
     described = stored(
         keyed.mapInArrow(
             _describe(width, percent),
-            f"doc_id {id_type}, text_key bigint, node bigint, size bigint, marks array<bigint>, near array<bigint>",
+            f"doc_id {id_type}, text_key bigint, node bigint, size bigint, marks array<bigint>, spare array<int>",
         ),
         "shingle-marks",
     )
 
-    by_mark = Window.partitionBy("mark")
-    met = (
-        described.select(F.explode("marks").alias("mark"), "node")
-        .withColumn("near", F.min("node").over(by_mark))
-        .where("node != near")
-        .select("node", "near")
-    )
-    chains = components(met.union(described.select("node", F.explode("near"))))
+    chains = components(_candidates(described))
     chained = stored(chains.union(chains.select("root", "root").distinct()), "candidates")
 
     # One text stands for each candidate node.
