@@ -8,12 +8,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from rowtap.llm import bpe, licenses, line_dedup, lm_score, mixing, nearest, ngram_join, quality, revisits, url_rules
 from rowtap.llm.components import components
+from rowtap.llm.shingles import scan_words
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,6 +90,19 @@ def test_scores_are_exact_for_single_words_and_better_with_the_model_on_known_te
     assert all(-1e6 < r.score < 0 for r in rows)
     assert sum(r.score for r in rows if not r.held_out) > sum(r.base_score for r in rows if not r.held_out)
     assert lm_score.score_texts(df.limit(0), F.lit(False), ranks).count() == 0
+    wordless = lm_score.score_texts(df.where("doc_id >= 500"), F.lit(False), ranks).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in wordless] == [(1, 1, 3)] * 3
+
+
+def test_uses_of_words_are_counted_per_text():
+    [words] = scan_words(pa.array(["a b A c", None, "", "b b a"]))
+    first, text, times, sizes = lm_score._uses(words)
+    assert first.tolist() == [0, 1, 3, 4, 6]
+    assert text.tolist() == [0, 0, 0, 3, 3]
+    assert times.tolist() == [2, 1, 1, 2, 1]
+    assert sizes.tolist() == [4, 0, 0, 3]
+    [none] = scan_words(pa.array([None, " "], pa.string()))
+    assert [len(x) for x in lm_score._uses(none)] == [0, 0, 0, 2]
 
 
 def test_attention_learns_what_follows():
