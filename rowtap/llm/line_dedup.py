@@ -2,11 +2,15 @@
 
 Texts are compared line by line. From every line starts a *run*: the fewest
 lines that hold ``noise`` words. Winnowing keeps, of the runs within each
-stretch of ``sure`` words, the one with the smallest hash. Two texts that share
-a passage of ``sure`` words in whole lines therefore keep a run in common,
-whatever surrounds it, and fewer than ``noise`` equal words never match. Each
-kept run is joined with its first occurrence, grown line by line in both
-directions while the texts agree, and deleted if it isn't the first.
+stretch of ``sure`` words, the one with the smallest hash. Each kept run is joined
+with its first occurrence, grown line by line in both directions while the texts
+agree, and deleted if it isn't the first. Fewer than ``noise`` equal words never match.
+
+Repeats of ``sure`` words in whole lines are deleted completely, whatever surrounds
+them and wherever else parts of them occur: the fewest lines that hold ``sure`` words
+are matched as well, counted from every line onwards and from every line back. Each
+line of such a repeat is in one of these stretches that lies within the repeat, and
+each stretch has a first occurrence of its own.
 
 Only hashes and word counts of lines are shuffled to find the repeats.
 """
@@ -29,12 +33,13 @@ def _key(docs_text: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
-    """Winnowed runs of lines of ``docs`` (``doc_id``, ``text``): ``run, doc, start, behind, length, ahead``.
+    """Runs and stretches of lines of ``docs`` (``doc_id``, ``text``) to match: ``run, doc, start, behind, ahead``.
 
-    ``run`` is the hash of ``length`` lines of ``doc`` that start ``start`` words into
-    its text. ``ahead`` lists these lines and those after them, ``behind`` those before
-    them, nearest first, each with its hash and its place in the text, as far as
-    ``sure`` words reach. Lines without a word are passed over.
+    ``run`` is the hash of some lines of ``doc`` that start ``start`` words into its text:
+    a winnowed run of less than ``sure`` words, or the fewest lines that hold as many.
+    ``ahead`` lists these lines, each with its hash and its place in the text. For a
+    winnowed run it goes on, and ``behind`` lists the lines before, nearest first, as far
+    as a repeat of less than ``sure`` words can reach. Lines without a word are passed over.
     """
     line = F.transform(
         F.split(F.col("text"), "\n"),
@@ -42,26 +47,42 @@ def fingerprints(docs: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataF
     )
     lines = docs.select(_key(F.col("text")).alias("doc"), F.inline(line)).where("n > 0").distinct()
     order = Window.partitionBy("doc").orderBy("at")
-    lines = lines.withColumn("start", F.sum("n").over(order) - F.col("n"))
+    lines = lines.withColumn("end", F.sum("n").over(order)).withColumn("start", F.col("end") - F.col("n"))
 
-    # A line belongs to the stretch of w words from `start` if it begins less than w words later.
+    # A line belongs to the stretch of w words from `start` if it begins less than w words later,
+    # and to the one up to `end` if it ends less than w words earlier.
     along = Window.partitionBy("doc").orderBy("start")
+    onwards, back = along.rangeBetween(0, sure - 1), Window.partitionBy("doc").orderBy("end").rangeBetween(1 - sure, 0)
+    slack = sure - noise
     near = F.struct("hash", "at")
     runs = lines.select(
         "doc",
         "start",
         F.collect_list("hash").over(along.rangeBetween(0, noise - 1)).alias("lines"),
         F.sum("n").over(along.rangeBetween(0, noise - 1)).alias("held"),
-        F.collect_list(near).over(along.rangeBetween(0, noise + sure - 1)).alias("ahead"),
-        F.reverse(F.collect_list(near).over(along.rangeBetween(-sure, -1))).alias("behind"),
+        F.reverse(F.collect_list(near).over(along.rangeBetween(-slack, -1))).alias("behind"),
+        F.collect_list(near).over(onwards).alias("ahead"),
+        F.sum("n").over(onwards).alias("held_ahead"),
+        F.collect_list(near).over(back).alias("before"),
+        F.sum("n").over(back).alias("held_before"),
+        F.min("start").over(back).alias("start_before"),
     ).withColumn("run", F.when(F.col("held") >= noise, F.xxhash64("lines")))
-    slack = sure - noise
     smallest = runs.withColumn("least", F.min("run").over(along.rangeBetween(0, slack)))
     # No minimum of a stretch around a run exceeds it; one equals it if the run was chosen there.
     chosen = smallest.withColumn("best", F.max("least").over(along.rangeBetween(-slack, 0)))
-    return chosen.where("run = best").select(
-        "run", "doc", "start", "behind", F.size("lines").alias("length"), "ahead"
+
+    def mark(found: Column, run: Column, start: str, behind: Column, ahead: str) -> Column:
+        return F.when(found, F.struct(run.alias("run"), F.col(start).alias("start"), behind.alias("behind"), F.col(ahead).alias("ahead")))
+
+    hashed = lambda stretch: F.xxhash64(F.transform(stretch, lambda x: x["hash"]))
+    none = F.slice("behind", F.lit(1), F.lit(0))
+    marks = F.array(
+        mark((F.col("run") == F.col("best")) & (F.col("held") < sure), F.col("run"), "start", F.col("behind"), "ahead"),
+        mark(F.col("held_ahead") >= sure, hashed("ahead"), "start", none, "ahead"),
+        # A single line is the same stretch in both directions.
+        mark((F.col("held_before") >= sure) & (F.size("before") > 1), hashed("before"), "start_before", none, "before"),
     )
+    return chosen.select("doc", F.inline(F.array_compact(marks))).select("run", "doc", "start", "behind", "ahead")
 
 
 def _agreeing(mine: Column, other: Column) -> Column:

@@ -267,3 +267,10 @@ def test_line_dedup(spark):
         (1, rows[0][1]), (2, f"{own[2]}\n\n{own[3]}"), (3, own[4]), (4, rows[3][1]), (6, ""), (6, ""),
     ]
     assert line_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_line_dedup_deletes_copies_with_long_lines(spark):
+    text = "\n".join(prose(100 + i, n) for i, n in enumerate([20, 100, 20, 9, 130, 12]))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{prose(99, 30)}\n{text}")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeats(docs).collect()}
+    assert got == {1: text, 2: "", 3: prose(99, 30)}
