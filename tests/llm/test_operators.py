@@ -274,3 +274,30 @@ def test_line_dedup_deletes_copies_with_long_lines(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, f"{prose(99, 30)}\n{text}")], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in line_dedup.remove_repeats(docs).collect()}
     assert got == {1: text, 2: "", 3: prose(99, 30)}
+
+
+def test_line_dedup_deletes_all_of_each_long_repeat(spark):
+    line, other, third = prose(201, 25), prose(202, 20), prose(203, 20)
+    rows = [(1, f"{prose(204, 60)}\n{line}\n{prose(205, 60)}"), (2, f"{other}\n{line}\n{third}"), (3, f"{prose(206, 60)}\n{other}\n{line}\n{third}")]
+    draw = random.Random(3)
+    pool = [prose(300 + i, draw.choice([3, 10, 20, 25, 30, 60, 100])) for i in range(60)]
+    for i in range(4, 150):  # pieces of the pool, often the same ones
+        cuts = [(a, a + draw.randint(1, 5)) for a in (draw.randrange(60) for _ in range(3))]
+        rows.append((i, "\n".join(x for a, b in cuts for x in pool[a:b])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: set(r.gone) for r in line_dedup.remove_repeats(docs, removed="gone").collect()}
+    assert got[3] == {1, 2, 3}
+
+    seen = set()
+    for i, text in rows:
+        lines = text.split("\n")
+        long, short = set(), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                passage = tuple(lines[a:b])
+                n = len(" ".join(passage).split())
+                if passage in seen:
+                    long |= set(range(a, b)) if n >= 50 else set()
+                    short |= set(range(a, b)) if n >= 25 else set()
+                seen.add(passage)
+        assert long <= got[i] <= short
