@@ -95,14 +95,19 @@ def test_scores_are_exact_for_single_words_and_better_with_the_model_on_known_te
 
 
 def test_uses_of_words_are_counted_per_text():
-    [words] = scan_words(pa.array(["a b A c", None, "", "b b a"]))
-    first, text, times, sizes = lm_score._uses(words)
-    assert first.tolist() == [0, 1, 3, 4, 6]
-    assert text.tolist() == [0, 0, 0, 3, 3]
-    assert times.tolist() == [2, 1, 1, 2, 1]
-    assert sizes.tolist() == [4, 0, 0, 3]
+    [words] = scan_words(pa.array(["a b A c", None, "", "b b a b"]))
+    assert lm_score._earlier_uses(words).tolist() == [0, 0, 1, 0, 0, 1, 0, 2]
     [none] = scan_words(pa.array([None, " "], pa.string()))
-    assert [len(x) for x in lm_score._uses(none)] == [0, 0, 0, 2]
+    assert lm_score._earlier_uses(none).tolist() == []
+
+
+def test_scores_depend_on_the_order_of_common_words(spark, ranks):
+    usual, turned = "ba ne tor lis mu " * 12, "mu lis tor ne ba " * 12
+    rows = [(i, usual) for i in range(60)] + [(100, turned)]
+    scores = lm_score.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") == 100, ranks)
+    found = {r.doc_id: r for r in scores.collect()}
+    assert found[0].base_score == pytest.approx(found[100].base_score)
+    assert found[0].score > found[100].score + 0.01
 
 
 def test_attention_learns_what_follows():
