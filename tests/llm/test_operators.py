@@ -123,6 +123,18 @@ def test_attention_learns_what_follows():
     assert model.log10_probability(seen, real, after)[counted].mean() > before / 3
 
 
+def test_attention_learns_from_all_texts(spark, ranks):
+    from rowtap.llm.attention import AttentionModel
+
+    texts = spark.range(3500).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    rules = lm_score.merge_rules(ranks)
+    ids = len(lm_score._spell(next(scan_words(pa.array(["x"]))), rules)[0])
+    model = AttentionModel(256 + len(rules))
+    before = model.weights()
+    assert sum(lm_score.train(model, texts, 10**9, rules)) == 3500 * ids
+    assert not np.array_equal(model.weights(), before)
+
+
 def test_mix_meets_targets_and_limits(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000), ("z", 0)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
