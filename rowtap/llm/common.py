@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +60,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about ``size`` bytes of text, which is their last column.
+
+    A text that is longer is in a piece of its own or with the few texts around it.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False)
+        turn = np.cumsum(sizes, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(turn)]
+        for first, last in zip(cuts, cuts[1:]):
+            if last > first:
+                yield batch.slice(first, last - first)
