@@ -23,8 +23,11 @@ from rowtap.llm.common import stored
 from rowtap.storage import new_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, which takes no more space there than it needs.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Bits that mark the places of hits, 8 MB in all, in rows of 32,768.
 MARKS = 1 << 26
 ROW_BITS = 15
@@ -68,14 +71,16 @@ def _read_new(spark: SparkSession, path: str, state: str, digest: Callable[[Colu
     out.start(f"{state}/prints").awaitTermination()
 
     groups = spark.readStream.schema(prints.schema).parquet(f"{state}/prints").groupBy("digest").agg(*_group())
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in ON_DISK}
+    for name, value in ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         update = groups.writeStream.outputMode("update").option("checkpointLocation", f"{state}/known").trigger(availableNow=True)
         # A batch that runs again adds the same rows, which changes nothing.
         running = update.foreachBatch(lambda changed, _: changed.write.mode("append").parquet(f"{state}/groups")).start()
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     running.awaitTermination()
     return spark.read.schema(prints.schema).parquet(f"{state}/prints")
 
