@@ -40,6 +40,8 @@ BOOLEAN_KEYS = (ALL_CHANGELOG_MODE, MUTE_OUTPUT)
 
 # Extension key: folder for per-task log files in place of the executor log.
 LOG_DIR = "log-dir"
+# Extension key: what makes the counters of each sink instance, as ``module:function``.
+METRIC_GROUP = "metric-group"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 _INT_TEXT = re.compile(r"[+-]?[0-9]+")

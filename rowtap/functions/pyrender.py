@@ -11,15 +11,45 @@ import datetime as dt
 import decimal
 import math
 
-import numpy as np
 from pyspark.sql import types as T
 
 NULL_TEXT = "null"
 
 
-def _scientific(digits: str, exponent: int, negative: bool) -> str:
-    mantissa = digits[0] + "." + (digits[1:] or "0")
-    return f"{'-' if negative else ''}{mantissa}E{exponent}"
+def _digits(x: float, bits: int) -> tuple[str, int]:
+    """The significant digits that the JVM (before version 19) prints for ``x`` > 0, and the exponent of the first.
+
+    Digits are added until what is left is less than half the distance to the next number
+    of ``bits`` bits, which at times takes one more digit than would do.
+    """
+    n, d = x.as_integer_ratio()
+    top = math.frexp(x)[1] - 1
+    if d == 1 and top < 63:
+        # Whole numbers lose the digits that their missing low bits can't tell.
+        lost = len(str(1 << top - bits - 1)) - 1 if top > bits else 0
+        text = str((n + 10**lost // 2) // 10**lost)
+        return text.rstrip("0"), len(text) - 1 + lost
+    smallest = -1022 if bits == 53 else -126
+    half = max(top, smallest) - bits - (n & (n - 1) == 0)
+    shift = max(d.bit_length() - 1, -half, 0)
+    rest, unit, half = n * (1 << shift) // d, 1 << shift, 1 << shift + half
+    exponent = math.floor(math.log10(x)) + 1
+    scale = 10 ** abs(exponent)
+    rest, unit, half = (rest, unit * scale, half) if exponent > 0 else (rest * scale, unit, half * scale)
+    digits: list[int] = []
+    near = over = False
+    # With an exponent, at least two digits are printed.
+    while not (near or over) or len(digits) < (1 if 1e-3 <= x < 1e7 else 2):
+        digit, rest = divmod(rest, unit)
+        near, over = rest < half, rest + half > unit
+        if digits or digit or over:
+            digits.append(digit)
+        else:
+            exponent -= 1
+        rest, half = 10 * rest, 10 * half
+    up = over and (not near or 2 * rest > 10 * unit or (2 * rest == 10 * unit and digits[-1] % 2 == 1))
+    text = str(int("".join(map(str, digits))) + up).rjust(len(digits), "0")
+    return text.rstrip("0") or "0", exponent + len(text) - len(digits)
 
 
 def java_float_text(x: float, single: bool = False) -> str:
@@ -28,26 +58,16 @@ def java_float_text(x: float, single: bool = False) -> str:
         return "NaN"
     if math.isinf(x):
         return "Infinity" if x > 0 else "-Infinity"
+    sign = "-" if math.copysign(1.0, x) < 0 else ""
     if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    if single:
-        shortest = np.format_float_positional(np.float32(x), unique=True, trim="-")
-    else:
-        shortest = repr(float(x))
-    d = decimal.Decimal(shortest)
-    sign, digit_tuple, exp = d.as_tuple()
-    digits = "".join(map(str, digit_tuple)).rstrip("0") or "0"
-    # Position of the decimal exponent of the first significant digit.
-    exponent = len(digit_tuple) - 1 + exp
-    a = abs(x)
-    if 1e-3 <= a < 1e7:
-        plain = format(abs(d), "f")
-        if "." not in plain:
-            plain += ".0"
-        int_part, frac = plain.split(".")
-        frac = frac.rstrip("0") or "0"
-        return f"{'-' if sign else ''}{int_part}.{frac}"
-    return _scientific(digits, exponent, bool(sign))
+        return f"{sign}0.0"
+    digits, exponent = _digits(abs(float(x)), 24 if single else 53)
+    if not 1e-3 <= abs(x) < 1e7:
+        return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exponent}"
+    if exponent < 0:
+        return f"{sign}0.{'0' * (-exponent - 1)}{digits}"
+    whole = digits[: exponent + 1].ljust(exponent + 1, "0")
+    return f"{sign}{whole}.{digits[exponent + 1 :] or '0'}"
 
 
 def _timestamp_text(v: dt.datetime) -> str:

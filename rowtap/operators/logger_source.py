@@ -25,6 +25,11 @@ mode, counts and renders in Python. *Rendered* input, prepared in the JVM by
 :func:`rowtap.operators.sink.write_log`, holds ``_row_kind`` plus ``line`` or the
 ready JSON record ``_record``, and optionally ``_sink`` to route rows to several
 sinks with their own settings.
+
+With the ``metric-group`` option, ``module:function``, each instance takes its counters
+from that function: a mapping of row kinds to numbers, which a metrics library may watch.
+An instance that can't get them logs an error, writes its rows all the same, and leaves
+the job's counters unknown (NULL).
 """
 
 from __future__ import annotations
@@ -34,7 +39,9 @@ import logging
 import os
 import sys
 import uuid
+from collections.abc import MutableMapping
 from dataclasses import dataclass, field
+from importlib import import_module
 
 from pyspark.sql.datasource import (
     DataSource,
@@ -46,7 +53,7 @@ from pyspark.sql.types import StructType
 
 from rowtap.functions import pyrender
 from rowtap.functions.kinds import COUNTER_NAMES, KIND_COL, KINDS, META_COLS, SEQ_COL, SUB_SEQ_COL, UPDATE_BEFORE
-from rowtap.functions.options import LOG_DIR, LoggerOptions, MUTE_OUTPUT
+from rowtap.functions.options import LOG_DIR, METRIC_GROUP, LoggerOptions, MUTE_OUTPUT
 from rowtap.functions.render import SEPARATOR
 from rowtap.operators.pacing import Pacer
 
@@ -54,6 +61,7 @@ LOGGER_NAME = "changelog.sink.LogWriter"
 
 # Notices an instance logs when it starts (rate in records per second).
 RATE_NOTICE = "Sink output rate is limited to {} records per second."
+METRIC_FAILURE = "Failed to get metric group"
 MUTE_NOTICE = "All records would be discarded because `{}` is set.".format(MUTE_OUTPUT)
 
 # Private options set by write_log for input it prepared in the JVM.
@@ -143,18 +151,21 @@ class SinkSettings:
 
     options: LoggerOptions
     log_dir: str | None
+    metric_group: str | None = None
 
     def to_json(self) -> dict:
         d = self.options.to_options()
         if self.log_dir:
             d[LOG_DIR] = self.log_dir
+        if self.metric_group:
+            d[METRIC_GROUP] = self.metric_group
         return d
 
     @classmethod
     def from_json(cls, d: dict) -> "SinkSettings":
-        log_dir = d.get(LOG_DIR)
-        rest = {k: v for k, v in d.items() if k != LOG_DIR}
-        return cls(LoggerOptions.parse(rest), log_dir)
+        """Settings from string options; raises on the first problem."""
+        own = {str(k).strip().lower(): v for k, v in d.items()}
+        return cls(LoggerOptions.parse(d, extra_keys=[LOG_DIR, METRIC_GROUP]), own.get(LOG_DIR), own.get(METRIC_GROUP))
 
 
 @dataclass
@@ -174,12 +185,15 @@ def _parse_settings(options: dict) -> tuple[dict[str, SinkSettings], bool]:
     if sinks_json:
         raw = json.loads(sinks_json)
         return {k: SinkSettings.from_json(v) for k, v in raw.items()}, rendered
-    parsed = LoggerOptions.parse(opts, extra_keys=[LOG_DIR])
-    log_dir = None
-    for k, v in opts.items():
-        if k.strip().lower() == LOG_DIR:
-            log_dir = v
-    return {DEFAULT_SINK: SinkSettings(parsed, log_dir)}, rendered
+    return {DEFAULT_SINK: SinkSettings.from_json(opts)}, rendered
+
+
+def new_counters(metric_group: str | None) -> MutableMapping[str, int]:
+    """Counters per row kind, all 0: the sink's own, or those of a metric group."""
+    if not metric_group:
+        return dict.fromkeys(KINDS, 0)
+    module, _, function = metric_group.partition(":")
+    return getattr(import_module(module), function)()
 
 
 class _Instance:
@@ -188,14 +202,18 @@ class _Instance:
     def __init__(self, key: str, settings: SinkSettings, file_name: str):
         self.key = key
         self.settings = settings
-        self.counts = dict.fromkeys(KINDS, 0)
+        log = sink_logger()
+        try:
+            self.counts = new_counters(settings.metric_group)
+        except Exception:
+            log.exception("%s %s", METRIC_FAILURE, settings.metric_group)
+            self.counts = None
         self.rows = 0
         self.printed = 0
         self.pacer = Pacer(settings.options.records_per_second) if settings.options.rate_limited else None
         self.file_name = file_name
         self.path = None
         self.out = None
-        log = sink_logger()
         if self.pacer is not None:
             log.info(RATE_NOTICE.format(settings.options.records_per_second))
         if settings.options.mute_output:
@@ -229,16 +247,18 @@ class _Instance:
         self.printed += n
 
     def _count(self, kinds) -> None:
+        if self.counts is None:
+            return
         if isinstance(kinds, list):
             for k in kinds:
-                if k in self.counts:
+                if k in KINDS:
                     self.counts[k] += 1
             return
         import pyarrow.compute as pc
 
         vc = pc.value_counts(kinds)
         for k, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-            if k in self.counts:
+            if k in KINDS:
                 self.counts[k] += c
 
     def close(self) -> dict:
@@ -247,7 +267,7 @@ class _Instance:
         if self.out is not None:
             self.out.close()
         return {
-            "counts": self.counts,
+            "counts": None if self.counts is None else {k: self.counts[k] for k in KINDS},
             "rows": self.rows,
             "printed": self.printed,
             "files": [self.path] if self.path else [],
@@ -403,8 +423,11 @@ class _LogWriterBase:
                 t = totals.setdefault(
                     key, {"counts": dict.fromkeys(KINDS, 0), "rows": 0, "printed": 0, "files": [], "instances": 0}
                 )
-                for k, v in rep["counts"].items():
-                    t["counts"][k] += v
+                if rep["counts"] is None or t["counts"] is None:
+                    t["counts"] = None
+                else:
+                    for k, v in rep["counts"].items():
+                        t["counts"][k] += v
                 t["rows"] += rep["rows"]
                 t["printed"] += rep["printed"]
                 t["files"].extend(rep["files"])
@@ -417,7 +440,7 @@ class _LogWriterBase:
                 "job": self.job_id,
                 "sink": key,
                 "print_identifier": settings.options.print_identifier,
-                **{name: t["counts"][k] for k, name in zip(KINDS, COUNTER_NAMES)},
+                **{name: t["counts"] and t["counts"][k] for k, name in zip(KINDS, COUNTER_NAMES)},
                 "rows": t["rows"],
                 "printed": t["printed"],
                 "instances": t["instances"],
@@ -462,14 +485,20 @@ class LogStreamWriter(_LogWriterBase, DataSourceStreamArrowWriter):
 
 
 class LoggerDataSource(DataSource):
-    """Write-only data source named ``logger``."""
+    """Write-only data source named ``logger``; a declared table has a subclass that holds its options."""
+
+    table_options: dict[str, str] = {}
 
     @classmethod
     def name(cls) -> str:
         return "logger"
 
     def writer(self, schema: StructType, overwrite: bool) -> LogWriter:
-        return LogWriter(schema, self.options)
+        return LogWriter(schema, self._all_options())
 
     def streamWriter(self, schema: StructType, overwrite: bool) -> LogStreamWriter:
-        return LogStreamWriter(schema, self.options)
+        return LogStreamWriter(schema, self._all_options())
+
+    def _all_options(self) -> dict:
+        """The table's options, and those of the write, which come first."""
+        return {**self.table_options, **{str(k).lower(): v for k, v in dict(self.options).items()}}

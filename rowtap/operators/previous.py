@@ -45,7 +45,7 @@ _HASH = "_rt_key_hash"
 _LAST = "_rt_is_last"
 
 
-def _rows_per_task(df: DataFrame, rows_per_task: int | None) -> int:
+def task_rows(df: DataFrame, rows_per_task: int | None) -> int:
     if rows_per_task is not None:
         return rows_per_task
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
@@ -139,7 +139,7 @@ def with_previous(
     superset of ``df``'s rows with the same key and order columns, such as the
     input before a deduplication, so the shuffle behind ``df`` is not run for it.
     """
-    limit = _rows_per_task(df, rows_per_task)
+    limit = task_rows(df, rows_per_task)
     carried = F.struct(*[F.col(f"`{c}`") for c in carry])
     hot = hot_keys(stats_from if stats_from is not None else df, keys, order_col, limit)
     if hot is None:

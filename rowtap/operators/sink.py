@@ -11,6 +11,7 @@ row is evaluated and every task logs its mute notice.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -46,19 +47,30 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LoggerDataSource)
 
 
-def create_logger_table(spark: SparkSession, name: str, columns_ddl: str) -> None:
-    """``CREATE TABLE <name> (<columns>) USING logger``, replacing an older one.
+def create_logger_table(
+    spark: SparkSession, name: str, columns_ddl: str, options: Mapping[str, object] | None = None
+) -> None:
+    """Declare ``name`` as a table that logs what is inserted, replacing an older one.
 
-    Options belong on each ``INSERT INTO <name> WITH (...)`` statement.
+    ``options`` belong to the table and hold for every ``INSERT INTO <name>``; a statement
+    may override them by ``WITH (...)``. They are validated here, before any row is written.
+    As the engine doesn't hand a table's options to its writer, such a table has a data
+    source of its own, which lasts as long as the session: declare the table in each.
     """
     register(spark)
+    source, own = "logger", _merged_options(options, {})
+    if own:
+        SinkSettings.from_json(own)
+        source = "logger_" + re.sub(r"\W", "_", name).lower()
+        members = {"name": classmethod(lambda cls: source), "table_options": {k.strip().lower(): v for k, v in own.items()}}
+        spark.dataSource.register(type("DeclaredTable", (LoggerDataSource,), members))
     if spark.catalog.tableExists(name):
         about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         # A table of a Python data source has the source's name and no provider.
-        if about.get("Provider", about.get("Name")) != "logger":
+        if not str(about.get("Provider", about.get("Name"))).startswith("logger"):
             raise ValueError(f"{name} exists and isn't a logger table")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING logger")
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING {source}")
 
 
 def _record(df_cols: Sequence[str], line: Column, extra: Sequence[str] = ()) -> Column:
@@ -244,12 +256,13 @@ def read_log(spark: SparkSession, log_dir: str, extra_schema: str | None = None)
     return spark.read.schema(schema).option("mode", "FAILFAST").json(files)
 
 
-def read_counters(log_dir: str) -> dict[str, int]:
-    """Counters summed over every job or micro-batch committed to ``log_dir``."""
+def read_counters(log_dir: str) -> dict[str, int | None]:
+    """Counters summed over every job or micro-batch committed to ``log_dir``; None if some are unknown."""
     totals = dict.fromkeys(COUNTER_NAMES, 0)
     totals.update(rows=0, printed=0, commits=0)
     for m in _manifests(log_dir):
         for k in COUNTER_NAMES + ("rows", "printed"):
-            totals[k] += int(m.get(k, 0))
+            count = m.get(k, 0)
+            totals[k] = None if count is None or totals[k] is None else totals[k] + int(count)
         totals["commits"] += 1
     return totals

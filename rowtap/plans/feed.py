@@ -8,17 +8,19 @@ capture lag, hot keys, transactions and the state the changes lead to.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER
+from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, UPDATE_BEFORE
 from rowtap.functions.render import prefix, row_text
 from rowtap.operators.changelog import apply_changelog_mode, count_by_kind
 from rowtap.operators.previous import with_previous
 from rowtap.functions.options import LoggerOptions
 from rowtap.operators.logger_source import SinkSettings
+from rowtap.operators.state_table import merge_rows, read_pieces
 from rowtap.operators.sink import log_files, read_counters, read_log, write_log, write_routed
 from rowtap.plans.common import counters_frame, log, spread, write_table
 from rowtap.sources.change_feed import (
@@ -35,6 +37,7 @@ from rowtap.sources.change_feed import (
     utc_hour,
     valid_changelog,
     with_kind,
+    with_known_images,
 )
 from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS, read_table
 from rowtap.storage import new_dir
@@ -149,25 +152,30 @@ def log_feed(
     identifier: str = FEED_IDENTIFIER,
     all_mode: bool = False,
     rate: int = -1,
+    metric_group: str | None = None,
+    carry: Sequence[str] = (),
 ) -> FeedLogRun:
     """Log the valid feed rows and quarantine the invalid ones, in one pass over the feed.
 
     A single write job routes rendered lines to the log folder (paced and counted
     with the sink's settings) and quarantine records to their own folder; the few
-    quarantined rows are then rewritten as a Parquet table.
+    quarantined rows are then rewritten as a Parquet table. ``metric_group`` names where
+    the log's counters come from (see :mod:`rowtap.operators.logger_source`); ``carry``
+    names columns of ``feed`` to store with each line.
     """
     log_dir = new_dir(spark, purpose)
     quarantine_dir = new_dir(spark, f"{purpose}-quarantine-records")
     tagged = with_kind(feed)
     if rate > 0:
         tagged = spread(tagged)
-    records = log_and_quarantine_records(tagged, identifier, all_mode, "log", "quarantine")
+    records = log_and_quarantine_records(tagged, identifier, all_mode, "log", "quarantine", carry)
     write_routed(
         records,
         {
             "log": SinkSettings(
                 LoggerOptions(print_identifier=identifier, all_changelog_mode=all_mode, records_per_second=rate),
                 log_dir,
+                metric_group,
             ),
             "quarantine": SinkSettings(LoggerOptions(), quarantine_dir),
         },
@@ -205,6 +213,29 @@ def log_change_feed_throttled(spark: SparkSession, base_dir: str, rate: int = 20
     return _log_feed(spark, read_feed(spark, base_dir), "log-change-feed-paced", rate=rate)
 
 
+def log_feed_without_counters(spark: SparkSession, base_dir: str, metric_group: str = "no_such_metrics:group") -> DataFrame:
+    """The feed logging job in all-changelog mode while its counters can't be had.
+
+    No executor can load the default ``metric_group``, as when a metrics library is missing
+    there. Every sink instance logs an error and writes its lines all the same.
+    """
+    return _log_feed(spark, read_feed(spark, base_dir), "log-feed-uncounted", all_mode=True, metric_group=metric_group)
+
+
+def log_restored_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed logging job in all-changelog mode, identifier ``full``, with missing before images filled in.
+
+    So updates and deletes show what they replaced. Changes for which nothing is known
+    stay as they are: updates without ``-U``, deletes in quarantine.
+    """
+    feed = with_known_images(read_feed(spark, base_dir))
+    run = log_feed(spark, feed, "log-restored-images", "full", all_mode=True, carry=["restored"])
+    old = F.col("kind").isin(UPDATE_BEFORE, DELETE)
+    return read_log(spark, run.log_dir, "restored boolean").select(
+        F.col("seq").alias("change_id"), "sub_seq", "kind", (F.col("restored") & old).alias("restored"), "line"
+    )
+
+
 def replay_feed_window(
     spark: SparkSession,
     base_dir: str,
@@ -426,10 +457,31 @@ def latest_state_table(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_state_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the whole feed into a current-state table of order rows; read it back."""
-    path = write_table(latest_state_table(read_feed(spark, base_dir)), spark, "order-state")
-    return spark.read.parquet(path)
+# Columns of the order state table; rows that are gone stay in it, out of sight.
+ORDER_STATE = (
+    "row_key bigint, source_table string, status string, amount decimal(18,2), currency string, customer_ref string, "
+    "note string, item_skus array<string>, updated_at timestamp, change_id bigint, gone boolean"
+)
+
+
+def merge_order_state(feed: DataFrame, table: str) -> list[str]:
+    """Apply the valid changes of ``feed`` to the state table at ``table``; return the pieces that changed."""
+    changes = _valid_tagged(feed).select(
+        "row_key", "source_table", *[F.col("after")[f].alias(f) for f in IMAGE_FIELDS], "change_id", (F.col(FEED_KIND) == F.lit(DELETE)).alias("gone")
+    )
+    return merge_rows(table, changes, "row_key", "change_id")
+
+
+def order_state(spark: SparkSession, table: str) -> DataFrame:
+    """The order rows that exist, from a state table kept by :func:`merge_order_state`."""
+    return read_pieces(spark, table, ORDER_STATE).where(~F.col("gone")).drop("gone")
+
+
+def latest_state_from_feed(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the whole feed into the current-state table of order rows at ``table`` (default: a new one)."""
+    table = table or new_dir(spark, "order-state")
+    log.info("%s: changed pieces %s", table, merge_order_state(read_feed(spark, base_dir), table))
+    return order_state(spark, table)
 
 
 def net_change_per_key(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -269,3 +269,23 @@ rows AS (
 ),
 w AS (SELECT to_timestamp(floor(epoch_us(committed_at) / 600000000) * 600) AS window_start, kind FROM rows)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, kind, count(*) AS n FROM w GROUP BY ALL"""
+
+LOG_FEED_WITHOUT_COUNTERS_SQL = LOG_CHANGE_FEED_ALL_MODE_SQL
+
+LOG_RESTORED_IMAGES_SQL = f"""WITH once AS (SELECT DISTINCT ON (change_id) *, {FEED_KIND} AS kind FROM change_feed),
+walk AS (
+  SELECT *, last_value(CASE WHEN kind = '-D' THEN {{'gone': true, 'image': NULL}}
+                            WHEN kind IN ('+I', '+U') AND after IS NOT NULL THEN {{'gone': false, 'image': after}} END IGNORE NULLS)
+            OVER (PARTITION BY row_key ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+  FROM once
+),
+tagged AS (
+  SELECT * REPLACE (coalesce(before, CASE WHEN kind IN ('+U', '-D') THEN known.image END) AS before),
+         before IS NULL AND kind IN ('+U', '-D') AND known.image IS NOT NULL AS filled
+  FROM walk
+),
+valid_rows AS (SELECT * FROM tagged WHERE coalesce({FEED_VALID}, false)),
+{EXPANDED_CTE.replace('FROM tagged', 'FROM valid_rows')}
+SELECT change_id, sub_seq, kind, coalesce(filled, false) AND kind IN ('-U', '-D') AS restored,
+       'full-toString: ' || kind || '[' || {FEED_LINE_FIELDS} || ']' AS line
+FROM expanded JOIN (SELECT change_id, filled FROM valid_rows) USING (change_id)"""

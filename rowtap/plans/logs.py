@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtap.functions.render import SEPARATOR
+from rowtap.functions.render import SEPARATOR, utc_wall_clock
 from rowtap.operators.logger_source import LOGGER_NAME
+from rowtap.operators.state_table import read_pieces, replace_pieces
+from rowtap.plans.common import log
 from rowtap.sources.tables import read_table
+from rowtap.storage import new_dir
 
 # The two start-up notices of a sink instance, as regular expressions.
 RATE_NOTICE_PATTERN = r"^Sink output rate is limited to ([+-]?[0-9]+) records per second\.\z"
@@ -63,6 +66,33 @@ def parse_sink_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink_lines(read_logs(spark, base_dir)).select("record_id", "app_id", "identifier", "kind", "payload")
 
 
+def due_lines(records: DataFrame) -> DataFrame:
+    """Sink lines without those that a retried task printed again.
+
+    Of the lines that a task printed with the same message, those of one attempt stay: the
+    one that printed most of them, or the first of these. Repeats within it are genuine.
+    """
+    lines = sink_lines(records).withColumn("_message", F.sha2("message", 256))
+    task = ["app_id", "stage_id", "task_id", "_message"]
+    printed = lines.groupBy(*task, "attempt").agg(F.count(F.lit(1)).alias("n"))
+    best = Window.partitionBy(*task).orderBy(F.col("n").desc(), "attempt")
+    again = printed.withColumn("place", F.row_number().over(best)).where("place > 1")
+    return lines.join(again, [*task, "attempt"], "left_anti").drop("_message")
+
+
+def archive_sink_log(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Archive the due sink lines at ``table`` (default: a new one) by UTC day of logging.
+
+    The records must hold all of each day that they touch; such a day is replaced if its
+    lines differ from the archived ones, and other days stay as they are.
+    """
+    table = table or new_dir(spark, "log-archive")
+    day = F.to_date(utc_wall_clock(F.col("logged_at"))).alias("log_day")
+    rows = due_lines(read_logs(spark, base_dir)).select(day, "record_id", "app_id", "logged_at", "identifier", "kind", "payload")
+    log.info("%s: changed days %s", table, replace_pieces(table, rows, F.col("log_day").cast("string")))
+    return read_pieces(spark, table, rows.schema)
+
+
 def log_counts_by_identifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sink lines per application, identifier and kind, all attempts and first attempts."""
     return (

@@ -18,6 +18,15 @@ SELECT record_id, app_id, identifier, CASE WHEN code = 'null' THEN NULL ELSE cod
        substring(rest, length(code) + 2, length(rest) - length(code) - 2) AS payload
 FROM sink_lines"""
 
+ARCHIVE_SINK_LOG_SQL = f"""WITH {SINK_LINES_CTE},
+printed AS (SELECT app_id, stage_id, task_id, message, attempt, count(*) AS n FROM sink_lines GROUP BY ALL),
+due AS (SELECT DISTINCT ON (app_id, stage_id, task_id, message) * FROM printed
+        ORDER BY app_id, stage_id, task_id, message, n DESC, attempt)
+SELECT CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS log_day, record_id, app_id, logged_at, identifier,
+       CASE WHEN code = 'null' THEN NULL ELSE code END AS kind,
+       substring(rest, length(code) + 2, length(rest) - length(code) - 2) AS payload
+FROM sink_lines SEMI JOIN due USING (app_id, stage_id, task_id, message, attempt)"""
+
 LOG_COUNTS_BY_IDENTIFIER_SQL = f"""WITH {SINK_LINES_CTE}
 SELECT app_id, identifier, CASE WHEN code = 'null' THEN NULL ELSE code END AS kind,
        count(*) AS lines, count(*) FILTER (WHERE attempt = 0) AS first_attempt_lines

@@ -8,15 +8,18 @@ check rendering of long text and arrays, and to measure sink throughput.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, kind_counters
 from rowtap.operators.changelog import apply_changelog_mode, as_changelog, count_by_kind, keyed_changelog
 from rowtap.operators.previous import with_previous
-from rowtap.operators.sink import write_log
-from rowtap.plans.common import counters_frame, log_and_read
-from rowtap.sources.tables import read_table
+from rowtap.operators.sink import create_logger_table, read_counters, read_log, write_log
+from rowtap.plans.common import counters_frame, log, log_and_read
+from rowtap.sources.tables import SCHEMAS, read_table
+from rowtap.storage import new_dir
 
 EVENT_PAYLOAD = ["user_id", "event_type", "value"]
 def _event_ties():
@@ -163,6 +166,28 @@ def lineitem_muted_load_test(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Options of three logger tables that receive all orders.
+ORDER_LOGS = {
+    "orders_log": {"print-identifier": "orders"},
+    "orders_plain": {},
+    "orders_quiet": {"print-identifier": "quiet", "mute-output": "true"},
+}
+
+
+def log_to_declared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declare the tables of :data:`ORDER_LOGS` once, then log all orders by plain ``INSERT`` statements."""
+    read_table(spark, base_dir, "orders").createOrReplaceTempView("rowtap_orders")
+    logged = []
+    for table, options in ORDER_LOGS.items():
+        log_dir = new_dir(spark, table.replace("_", "-"))
+        create_logger_table(spark, table, SCHEMAS["orders"], {**options, "log-dir": log_dir})
+        spark.sql(f"INSERT INTO {table} SELECT * FROM rowtap_orders")
+        log.info("%s: counters %s, log folder %s", table, read_counters(log_dir), log_dir)
+        key = F.regexp_extract("line", r"-toString: \+I\[([0-9-]+)", 1).try_cast("bigint")
+        logged.append(read_log(spark, log_dir).select(F.lit(table).alias("table_name"), key.alias("o_orderkey"), "line"))
+    return reduce(DataFrame.unionByName, logged)
+
+
 # -- the sink's surfaces, each over the whole events changelog ------------------------
 
 

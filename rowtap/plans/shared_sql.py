@@ -92,3 +92,9 @@ SELECT count(*) FILTER (WHERE _row_kind = '+I') AS numberOfInsertRecords,
        count(*) FILTER (WHERE _row_kind = '-D') AS numberOfDeleteRecords,
        0::BIGINT AS printed
 FROM changelog"""
+
+_ORDER_TEXT = fields_text(
+    [plain_text("o_orderkey"), plain_text("o_custkey"), "o_orderstatus", float_text("o_totalprice"), wall_clock_text("o_orderdate"), "o_orderpriority"]
+)
+LOG_TO_DECLARED_TABLES_SQL = f"""SELECT t.table_name, o_orderkey, t.identifier || '-toString: +I[' || {_ORDER_TEXT} || ']' AS line
+FROM orders, (VALUES ('orders_log', 'orders'), ('orders_plain', '')) t(table_name, identifier)"""

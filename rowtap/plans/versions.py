@@ -13,12 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER
+from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, UPDATE_BEFORE
 from rowtap.functions.render import utc_wall_clock, prefix, row_text
 from rowtap.operators.changelog import keyed_changelog
 from rowtap.operators.previous import with_previous
-from rowtap.plans.common import log_and_read, write_table
+from rowtap.operators.running_totals import running_totals
+from rowtap.operators.sink import read_log, write_log
+from rowtap.operators.state_table import merge_rows, read_pieces
+from rowtap.plans.common import log, log_and_read, write_table
 from rowtap.sources.tables import read_table
+from rowtap.storage import new_dir
 
 PAYLOAD = ["entity_key", "status", "score", "balance", "display_name", "labels", "geo"]
 ACCOUNT_IDENTIFIER = "acct"
@@ -104,20 +108,20 @@ def versions_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
 _STATE_COLS = ["version_id", "valid_from", "status", "score", "balance", "display_name", "labels", "geo"]
 
 
-def current_accounts(versions: DataFrame) -> DataFrame:
-    """Each key's latest version unless it deletes the key (partial ``max_by``)."""
-    latest = versions.where(F.col("entity_key").isNotNull()).groupBy("entity_key").agg(
-        F.max_by(F.struct("is_deleted", *_STATE_COLS), "version_id").alias("v")
-    )
-    return latest.where(~F.coalesce(F.col("v.is_deleted"), F.lit(False))).select(
-        "entity_key", *[F.col(f"v.{c}").alias(c) for c in _STATE_COLS]
+def merge_accounts(versions: DataFrame, table: str) -> list[str]:
+    """Insert, update or delete the accounts of ``versions`` in the table at ``table``; return the pieces that changed."""
+    changes = versions.where(F.col("entity_key").isNotNull()).select(
+        "entity_key", *_STATE_COLS, F.coalesce("is_deleted", F.lit(False)).alias("gone")
     )
+    return merge_rows(table, changes, "entity_key", "version_id")
 
 
-def upsert_versions_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current account table, merged from all versions, written and read back."""
-    path = write_table(current_accounts(read_versions(spark, base_dir)), spark, "accounts")
-    return spark.read.parquet(path)
+def upsert_versions_table(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The current account table at ``table`` (default: a new one) after merging all versions."""
+    table, versions = table or new_dir(spark, "accounts"), read_versions(spark, base_dir)
+    log.info("%s: changed pieces %s", table, merge_accounts(versions, table))
+    columns = versions.select("entity_key", *_STATE_COLS, F.lit(False).alias("gone")).schema
+    return read_pieces(spark, table, columns).where(~F.col("gone")).drop("gone")
 
 
 def state_as_of(
@@ -173,3 +177,72 @@ def daily_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.col("day").alias("snapshot_day"), "entity_key", kind.alias("kind"))
         .where(F.col("kind").isNotNull())
     )
+
+
+def account_periods(versions: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The periods in which each account stayed the same, from its versions' effective times.
+
+    Of versions with the same ``valid_from`` only the highest counts. A version that differs
+    from the one before starts a period, which ends where the next one starts; deleted
+    accounts have none.
+    """
+    at, ends = F.unix_micros("valid_from").alias("_at"), (-F.unix_micros("valid_from")).alias("_until")
+    keyed = versions.where(F.col("entity_key").isNotNull()).select("*", at, ends)
+    row = F.struct("version_id", F.coalesce("is_deleted", F.lit(False)).alias("_del"), *_COMPARED)
+    effective = keyed.groupBy("entity_key", "valid_from", "_at", "_until").agg(F.max_by(row, "version_id").alias("v"))
+    walk = lambda df, place, carry: with_previous(
+        df, ["entity_key"], [F.col(place)], place, carry=carry, rows_per_task=rows_per_task, stats_from=keyed
+    )
+    p, v = F.col("_prev.v"), F.col("v")
+    same = p["_del"] & v["_del"]
+    unchanged = ~p["_del"] & ~v["_del"]
+    for c in _COMPARED:
+        unchanged &= v[c].eqNullSafe(p[c])
+    starts = walk(effective, "_at", ["v"]).where(~F.coalesce(same | unchanged, F.lit(False))).drop("_prev")
+    periods = walk(starts, "_until", ["valid_from"]).where(~v["_del"])
+    return periods.select("entity_key", "valid_from", F.col("_prev.valid_from").alias("valid_to"), "v.version_id", *[v[c].alias(c) for c in _COMPARED])
+
+
+def account_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history table of accounts, written and read back: a row per period without changes."""
+    return spark.read.parquet(write_table(account_periods(read_versions(spark, base_dir)), spark, "account-history"))
+
+
+def status_totals(changes: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The changelog of the table that counts accounts and sums balances per status.
+
+    ``changes`` is a changelog of accounts with ``status`` and ``balance``. A status has a row
+    ``n, total`` while accounts have it; ``total`` leaves out NULL balances and is NULL if there
+    are no others. Both halves of an update count at once, and a row that stays as it is changes nothing.
+    """
+    sign = F.when(F.col(KIND_COL).isin(UPDATE_BEFORE, DELETE), -1).otherwise(1)
+    known = F.when(F.col("balance").isNotNull(), sign).otherwise(0)
+    parts = changes.select(SEQ_COL, "status", sign.alias("n"), known.alias("known"), (F.col("balance") * sign).cast("decimal(18,2)").alias("total"))
+    changed = running_totals(parts, ["status"], SEQ_COL, ["n", "known", "total"], rows_per_task)
+
+    def row(kind: str, sub: int, side: str):
+        total = F.when(F.col(f"{side}.known") > 0, F.col(f"{side}.total")).cast("decimal(28,2)")
+        return F.struct(F.lit(kind).alias(KIND_COL), F.lit(sub).alias(SUB_SEQ_COL), F.col(f"{side}.n").alias("n"), total.alias("total"))
+
+    was, there = F.coalesce(F.col("before.n"), F.lit(0)) > 0, F.col("after.n") > 0
+    old, new = row(UPDATE_BEFORE, 0, "before"), row(UPDATE_AFTER, 1, "after")
+    differs = (old["n"] != new["n"]) | ~old["total"].eqNullSafe(new["total"])
+    rows = (
+        F.when(~was & there, F.array(row(INSERT, 1, "after")))
+        .when(was & ~there, F.array(row(DELETE, 1, "before")))
+        .when(was & there & differs, F.array(old, new))
+    )
+    return changed.select(SEQ_COL, "status", F.inline(rows))
+
+
+def log_balances_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log every change of the number of accounts and their total balance per status, identifier ``bal``."""
+    changes = account_changelog(read_versions(spark, base_dir)).select(SEQ_COL, KIND_COL, "status", "balance")
+    totals = status_totals(spark.read.parquet(write_table(changes, spark, "account-changes")))
+    log_dir, shown = new_dir(spark, "balances-by-status"), ["status", "n", "total"]
+    counters = write_log(
+        totals, log_dir=log_dir, fields=shown, record_fields=shown, print_identifier="bal", all_changelog_mode=True
+    )
+    log.info("balances-by-status: counters %s, log folder %s", counters, log_dir)
+    lines = read_log(spark, log_dir, "status string, n bigint, total decimal(28,2)")
+    return lines.select("seq", "sub_seq", "kind", *shown, "line")

@@ -125,3 +125,48 @@ FROM changes WHERE kind <> '-U'"""
 LOG_ROW_VERSIONS_STREAM_SQL = f"""WITH changes AS ({KEYED_CHANGELOG_STREAM_SQL})
 SELECT seq, sub_seq, kind, 'acct-toString: ' || kind || '[' || {_ACCOUNT_FIELDS} || ']' AS line
 FROM changes"""
+
+ACCOUNT_HISTORY_SQL = """WITH effective AS (
+  SELECT DISTINCT ON (entity_key, valid_from) *, coalesce(is_deleted, false) AS del
+  FROM row_versions WHERE entity_key IS NOT NULL ORDER BY entity_key, valid_from, version_id DESC
+),
+state AS (
+  SELECT *, CASE WHEN del THEN NULL ELSE {'a': status, 'b': score + 0.0, 'c': balance, 'd': display_name, 'e': labels, 'f': geo} END AS s
+  FROM effective
+),
+starts AS (
+  SELECT * FROM state
+  WINDOW k AS (PARTITION BY entity_key ORDER BY valid_from)
+  QUALIFY row_number() OVER k = 1 OR s IS DISTINCT FROM lag(s) OVER k
+),
+periods AS (SELECT *, lead(valid_from) OVER (PARTITION BY entity_key ORDER BY valid_from) AS valid_to FROM starts)
+SELECT entity_key, valid_from, valid_to, version_id, status, score, balance, display_name, labels, geo
+FROM periods WHERE NOT del"""
+
+LOG_BALANCES_BY_STATUS_SQL = f"""WITH changes AS ({KEYED_CHANGELOG_SQL}),
+parts AS (
+  SELECT seq, status, sum(CASE WHEN kind IN ('-U', '-D') THEN -1 ELSE 1 END) AS n,
+         sum(CASE WHEN balance IS NULL THEN 0 WHEN kind IN ('-U', '-D') THEN -1 ELSE 1 END) AS known,
+         sum(CASE WHEN kind IN ('-U', '-D') THEN -balance ELSE balance END) AS total
+  FROM changes GROUP BY seq, status
+),
+sums AS (
+  SELECT seq, status, sum(n) OVER k AS n, sum(known) OVER k AS known, sum(total) OVER k AS total
+  FROM parts WINDOW k AS (PARTITION BY status ORDER BY seq)
+),
+rows AS (SELECT seq, status, n, CASE WHEN known > 0 THEN total END AS total FROM sums),
+steps AS (
+  SELECT *, coalesce(lag(n) OVER k, 0) AS old_n, lag(total) OVER k AS old_total
+  FROM rows WINDOW k AS (PARTITION BY status ORDER BY seq)
+),
+events AS (
+  SELECT seq, 1 AS sub_seq, '+I' AS kind, status, n, total FROM steps WHERE old_n = 0 AND n > 0
+  UNION ALL SELECT seq, 1, '-D', status, old_n, old_total FROM steps WHERE old_n > 0 AND n = 0
+  UNION ALL SELECT seq, 0, '-U', status, old_n, old_total FROM steps
+            WHERE old_n > 0 AND n > 0 AND (old_n <> n OR old_total IS DISTINCT FROM total)
+  UNION ALL SELECT seq, 1, '+U', status, n, total FROM steps
+            WHERE old_n > 0 AND n > 0 AND (old_n <> n OR old_total IS DISTINCT FROM total)
+)
+SELECT seq, sub_seq, kind, status, n, total,
+       'bal-toString: ' || kind || '[' || {fields_text(["status", plain_text("n"), plain_text("CAST(total AS DECIMAL(28,2))")])} || ']' AS line
+FROM events"""

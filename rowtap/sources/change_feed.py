@@ -10,6 +10,8 @@ deletes. Invalid rows cannot become changes and are quarantined with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from rowtap.functions.kinds import (
     UPDATE_BEFORE,
     cdc_kind,
 )
+from rowtap.operators.previous import with_previous
 from rowtap.sources.tables import IMAGE_FIELDS
 
 FEED_KIND = "_feed_kind"
@@ -120,6 +123,26 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["change_id"])
 
 
+def with_known_images(feed: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Each change once, with missing before images taken from what its row looked like before.
+
+    That is the after image of the row's latest earlier insert or update that has one; after
+    a delete nothing is known. New column ``restored`` is true where ``before`` was filled in.
+    """
+    tagged = with_kind(distinct_changes(feed))
+    k, p = F.col(FEED_KIND), F.col("_prev")
+    tells = F.coalesce((k.isin(INSERT, UPDATE_AFTER) & F.col("after").isNotNull()) | (k == F.lit(DELETE)), F.lit(False))
+    # Every row that may need an image also decides what is known after it, so the others can stay out.
+    walked = with_previous(
+        tagged.where(tells), ["row_key"], [F.col("change_id")], "change_id", [FEED_KIND, "after"], rows_per_task=rows_per_task, stats_from=feed
+    )
+    known = F.when(k.isin(UPDATE_AFTER, DELETE) & F.col("before").isNull() & (p[FEED_KIND] != F.lit(DELETE)), p["after"])
+    filled = walked.withColumn("restored", known.isNotNull()).withColumn("before", F.coalesce("before", known))
+    return filled.select(*feed.columns, "restored").unionByName(
+        tagged.where(~tells).select(*feed.columns, F.lit(False).alias("restored"))
+    )
+
+
 def lag_seconds(later: str, earlier: str) -> Column:
     """``later - earlier`` in seconds, fractional, exact to the microsecond."""
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(1_000_000.0)
@@ -177,14 +200,15 @@ QUARANTINE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def log_and_quarantine_records(
-    tagged: DataFrame, identifier: str, all_mode: bool, log_key: str, quarantine_key: str
+    tagged: DataFrame, identifier: str, all_mode: bool, log_key: str, quarantine_key: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One pass over the tagged feed: rendered changelog records and quarantine records.
 
     Each valid row yields its changes in the sink's mode (``-U`` first, then
     ``+U``), each as the JSON record of its rendered line, routed to ``log_key``;
     each invalid row yields one record of the full row plus its reason, routed to
-    ``quarantine_key`` with no kind (so no counter counts it). Columns:
+    ``quarantine_key`` with no kind (so no counter counts it). Columns ``carry`` of
+    the feed are stored with each line's record but not printed. Columns:
     ``_sink, _row_kind, _record``.
     """
     from rowtap.functions.render import prefix, text_of
@@ -192,7 +216,7 @@ def log_and_quarantine_records(
     schema = {f.name: f.dataType for f in tagged.schema.fields}
     image_type = schema["after"]
     k = F.col(FEED_KIND)
-    feed_cols = [c for c in tagged.columns if c != FEED_KIND]
+    feed_cols = [c for c in tagged.columns if c != FEED_KIND and c not in carry]
     valid = is_valid()
     # The quarantine record is built only for invalid rows (CASE short-circuits).
     quarantine_record = F.when(
@@ -225,7 +249,7 @@ def log_and_quarantine_records(
         .otherwise(F.array(element(log_key, DELETE, 1, before, no_record)))
     )
     picked = tagged.withColumn("_qrec_all", quarantine_record).select(
-        "change_id", "source_table", "row_key", F.inline(elements)
+        "change_id", "source_table", "row_key", *carry, F.inline(elements)
     )
     values = [(F.col("source_table"), schema["source_table"]), (F.col("row_key"), schema["row_key"])]
     values += [(F.col("_img")[f], image_type[f].dataType) for f in IMAGE_FIELDS]
@@ -236,6 +260,7 @@ def log_and_quarantine_records(
             F.col(KIND_COL).alias("kind"),
             F.col("change_id").alias("seq"),
             F.col(SUB_SEQ_COL).alias("sub_seq"),
+            *carry,
         )
     )
     record = F.when(F.col("_sink") == F.lit(log_key), line_record).otherwise(F.col("_qrec"))

@@ -22,8 +22,8 @@ from rowtap.operators.logger_source import MANIFEST_DIR, open_output
 from rowtap.functions.options import LoggerOptions
 from rowtap.operators.logger_source import SinkSettings
 from rowtap.operators.sink import _merged_options, log_files, read_counters, read_log, write_log, write_routed
+from rowtap.plans.feed import merge_order_state
 from rowtap.sources.change_feed import (
-    FEED_KIND,
     is_valid,
     kind_rows,
     lag_seconds,
@@ -32,7 +32,7 @@ from rowtap.sources.change_feed import (
     read_quarantine_records,
     with_kind,
 )
-from rowtap.sources.tables import IMAGE_FIELDS, SCHEMAS
+from rowtap.sources.tables import SCHEMAS
 from rowtap.streaming.before_images import before_image_gaps_stream
 from rowtap.streaming.keyed_state import keyed_changelog_stream
 
@@ -299,22 +299,14 @@ def run_dedupe(
 def run_latest_state(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Merge each micro-batch's winning change per order row into a state table.
+    """Merge each micro-batch into the state table of order rows at ``state_dir``.
 
-    A micro-batch reduces its valid changes to one per row_key (highest change_id)
-    and appends them as its own partition; :func:`current_state` resolves the
-    partitions by the same rule, so arrival order and batch boundaries do not
-    matter and a replayed batch replaces its partition.
+    Read the table with :func:`rowtap.plans.feed.order_state`. The highest change_id of a
+    row decides, so arrival order and batch boundaries do not matter, and a replayed
+    batch changes nothing.
     """
     stream = read_stream(spark, "change_feed", source_dir, max_files_per_trigger)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        winners = with_kind(df).where(is_valid()).groupBy("row_key").agg(
-            F.max_by(F.struct("change_id", F.col(FEED_KIND).alias("kind"), "source_table", "after"), "change_id").alias("w")
-        )
-        append_batch(winners.select("row_key", "w.*"), state_dir, batch_id)
-
-    return drain(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    return drain(stream.writeStream.foreachBatch(lambda df, _: merge_order_state(df, state_dir) and None), checkpoint)
 
 
 def run_before_image_gaps(
@@ -331,18 +323,6 @@ def run_before_image_gaps(
     return drain(gaps.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint)
 
 
-def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The live order rows of a state table written by :func:`run_latest_state`."""
-    t = spark.read.parquet(state_dir)
-    best = t.groupBy("row_key").agg(F.max_by(F.struct("change_id", "kind", "source_table", "after"), "change_id").alias("w"))
-    return best.where(F.col("w.kind") != F.lit("-D")).select(
-        "row_key",
-        F.col("w.source_table").alias("source_table"),
-        *[F.col(f"w.after.{f}").alias(f) for f in IMAGE_FIELDS],
-        F.col("w.change_id").alias("change_id"),
-    )
-
-
 # -- keyed changelogs on streams --------------------------------------------------------
 
 ACCOUNT_PAYLOAD = ["entity_key", "status", "score", "balance", "display_name", "labels", "geo"]

@@ -84,6 +84,18 @@ CASES = [
     (versions.log_row_versions, versions_sql.LOG_ROW_VERSIONS_SQL),
     (shared.log_lineitem_throughput, shared_sql.LOG_LINEITEM_THROUGHPUT_SQL),
     (shared.log_embeddings, shared_sql.LOG_EMBEDDINGS_SQL),
+    (versions.account_history, versions_sql.ACCOUNT_HISTORY_SQL),
+    (versions.log_balances_by_status, versions_sql.LOG_BALANCES_BY_STATUS_SQL),
+    (feed.log_restored_images, feed_sql.LOG_RESTORED_IMAGES_SQL),
+    (feed.log_feed_without_counters, feed_sql.LOG_FEED_WITHOUT_COUNTERS_SQL),
+    (feed.log_change_feed_throttled, feed_sql.LOG_CHANGE_FEED_THROTTLED_SQL),
+    (logs.archive_sink_log, logs_sql.ARCHIVE_SINK_LOG_SQL),
+    (sinks.run_declared_sinks, sinks_sql.RUN_DECLARED_SINKS_SQL),
+    (shared.log_to_declared_tables, shared_sql.LOG_TO_DECLARED_TABLES_SQL),
+    (shared.log_events_batch, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
+    (shared.log_events_sql, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
+    (shared.log_events_muted, shared_sql.EVENTS_MUTED_COUNTERS_SQL),
+    (shared.log_events_throttled, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
 ]
 
 

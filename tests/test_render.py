@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import struct
 from decimal import Decimal
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from rowtap.functions import pyrender
 from rowtap.functions.render import prefix, row_text
@@ -118,3 +121,12 @@ def test_java_float_text():
     assert pyrender.java_float_text(0.001) == "0.001"
     assert pyrender.java_float_text(-2.5e-7) == "-2.5E-7"
     assert pyrender.java_float_text(0.1, single=True) == "0.1"
+
+
+def test_python_prints_doubles_as_the_jvm_does(spark):
+    draw = random.Random(4)
+    values = [struct.unpack("<d", struct.pack("<Q", draw.getrandbits(63)))[0] for _ in range(3000)]
+    values += [1e23, 2e-3, 5e-324, 1.7976931348623157e308, 2.0**60, 1e7, 9999999.999999998, 1e-3, 0.00099999]
+    values += [draw.choice([round(draw.uniform(-1e6, 1e6), 2), 10 ** draw.uniform(-9, 24), float(draw.getrandbits(62))]) for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values if v == v], "v double").select("v", F.col("v").cast("string").alias("text")).collect()
+    assert [pyrender.java_float_text(r.v) for r in rows] == [r.text for r in rows]

@@ -206,3 +206,36 @@ def test_create_logger_table_replaces_an_older_one(spark):
     create_logger_table(spark, "a_log", "a INT")
     create_logger_table(spark, "a_log", "b STRING")
     assert spark.sql("DESCRIBE a_log").first()[0] == "b"
+
+
+def test_a_declared_table_keeps_its_options(spark, tmp_path):
+    loud, quiet = str(tmp_path / "loud"), str(tmp_path / "quiet")
+    for bad in ({"mute-outputs": "true"}, {"records-per-second": "1.5"}):
+        with pytest.raises(OptionError):
+            create_logger_table(spark, "declared_loud", "a INT, b DOUBLE", bad)
+    create_logger_table(spark, "declared_loud", "a INT, b DOUBLE", {"Print-Identifier": "own", "log-dir": loud})
+    create_logger_table(spark, "declared_quiet", "a INT, b DOUBLE", {"mute-output": True, "log-dir": quiet})
+    for table in ("declared_loud", "declared_quiet"):
+        spark.sql(f"INSERT INTO {table} VALUES (1, 1e23), (2, NULL)")
+    spark.sql("INSERT INTO declared_loud WITH ('print-identifier' = 'once') VALUES (3, 0.5D)")
+    assert {r.line for r in rowtap.read_log(spark, loud).collect()} == {
+        "own-toString: +I[1, 9.999999999999999E22]", "own-toString: +I[2, null]", "once-toString: +I[3, 0.5]",
+    }
+    assert rowtap.read_log(spark, quiet).count() == 0
+    assert rowtap.read_counters(quiet)["numberOfInsertRecords"] == 2
+    create_logger_table(spark, "declared_loud", "a INT, b DOUBLE")  # declared anew without options
+    for table in ("declared_loud", "declared_quiet"):
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_lines_are_written_without_counters(spark, tmp_path):
+    d = str(tmp_path / "log")
+    frame = spark.range(5).repartition(2)
+    write = lambda group: frame.write.format("logger").mode("append").option("log-dir", d).option("metric-group", group).save()
+    rowtap.register(spark)
+    write("collections:Counter")
+    assert rowtap.read_counters(d)["numberOfInsertRecords"] == 5
+    write("no_such_metrics:group")
+    assert rowtap.read_log(spark, d).count() == 10
+    counters = rowtap.read_counters(d)
+    assert counters["numberOfInsertRecords"] is None and counters["printed"] == 10

@@ -12,6 +12,7 @@ from rowtap.functions.kinds import KIND_COL, SEQ_COL, SUB_SEQ_COL
 from rowtap.plans.versions import account_changelog
 from rowtap.sources.change_feed import valid_changelog
 from rowtap.sources.tables import SCHEMAS
+from rowtap.plans.feed import order_state
 from rowtap.streaming import jobs as sj
 
 UTC = dt.timezone.utc
@@ -97,7 +98,7 @@ def test_latest_state_and_dedupe_streams(spark, tmp_path):
     _write_files(spark, rows, SCHEMAS["change_feed"], src, 3, 0)
     state = str(tmp_path / "state")
     sj.run_latest_state(spark, src, state, str(tmp_path / "c1"))
-    live = {r.row_key: r.status for r in sj.current_state(spark, state).collect()}
+    live = {r.row_key: r.status for r in order_state(spark, state).collect()}
     assert live == {1: "paid", 4: "new"}
     dedup = str(tmp_path / "dedup")
     sj.run_dedupe(spark, src, dedup, str(tmp_path / "c2"))
