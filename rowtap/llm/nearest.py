@@ -22,11 +22,13 @@ from rowtap.llm.common import read
 from rowtap.shipping import ship_package
 
 BLOCK = 8192
-PROJECTIONS = 96
+PROJECTIONS = 64
+# Half the width of the first windows, for vectors of length 1, and how much they widen each time.
+WIDTH = 1.7
+WIDEN = 1.1
 # A vector is compared if it lies in this share of the windows; windows widen until this share of vectors does.
-COLLIDES = 0.6
-COMPARED = 0.3
-WIDEN = 1.2
+COLLIDES = 0.8
+COMPARED = 0.25
 
 
 def usable(vector: Column) -> Column:
@@ -36,31 +38,36 @@ def usable(vector: Column) -> Column:
 
 
 def _candidates(vectors: np.ndarray, queries: np.ndarray, k: int):
-    """For each query, places of the vectors that collide with it often enough."""
+    """For each query, its place and the places of the vectors that collide with it often enough."""
     n, d = vectors.shape
-    lengths = np.linalg.norm(vectors, axis=1)
+    # Scaled, so that no square is too large or too small.
+    scaled = vectors / np.abs(vectors).max()
+    lengths = np.linalg.norm(scaled, axis=1)
     longest = lengths.max()
     level = np.sqrt(np.maximum(longest**2 - lengths**2, 0))
     directions = np.random.default_rng(7).standard_normal((d + 1, PROJECTIONS))
-    places = np.column_stack([vectors, level]) / longest @ directions
-    order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32).copy()
-    places = np.sort(places, axis=0).T.copy()
-    asked = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ directions[:-1]
+    places = (np.column_stack([scaled, level]) / longest @ directions).T.copy()
+    order = np.argsort(places, axis=1, kind="stable")
+    places = np.take_along_axis(places, order, axis=1)
+    ranks = np.empty(order.shape, np.min_scalar_type(n))
+    np.put_along_axis(ranks, order, np.arange(n, dtype=ranks.dtype)[None], axis=1)
+    asked = queries / np.abs(queries).max(axis=1, keepdims=True)
+    asked = (asked / np.linalg.norm(asked, axis=1, keepdims=True) @ directions[:-1]).T
     enough = min(n, k + 1 + int(COMPARED * n))
-    for q in asked:
-        counts = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(p, x) for p, x in zip(places, q)])
-        width = 0.8
-        while True:
-            wider_low = [np.searchsorted(p, x - width) for p, x in zip(places, q)]
-            wider_high = [np.searchsorted(p, x + width, "right") for p, x in zip(places, q)]
-            new = [o[a:b] for o, a, b in zip(order, wider_low, low)] + [o[a:b] for o, a, b in zip(order, high, wider_high)]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            found = np.flatnonzero(counts >= COLLIDES * PROJECTIONS)
+    open_, width = np.arange(len(queries)), WIDTH
+    while len(open_):
+        low = np.array([np.searchsorted(p, x - width) for p, x in zip(places, asked[:, open_])])
+        high = np.array([np.searchsorted(p, x + width, "right") for p, x in zip(places, asked[:, open_])])
+        wider = []
+        for query, first, size in zip(open_, low.T.astype(ranks.dtype), (high - low).T.astype(ranks.dtype)):
+            # A rank below the window's first wraps around to a large number.
+            inside = ranks - first[:, None] < size[:, None]
+            found = np.flatnonzero(np.add.reduce(inside, axis=0, dtype=np.uint8) >= COLLIDES * PROJECTIONS)
             if len(found) >= enough:
-                yield found
-                break
-            low, high, width = wider_low, wider_high, width * WIDEN
+                yield query, found
+            else:
+                wider.append(query)
+        open_, width = np.array(wider, int), width * WIDEN
 
 
 def _search(k: int):
@@ -76,9 +83,13 @@ def _search(k: int):
         vectors, names, queries, askers = data[~asks], ids[~asks], data[asks], ids[asks]
         out: list[tuple[np.ndarray, ...]] = []
         if len(vectors) and len(queries):
-            for asker, query, found in zip(askers, queries, _candidates(vectors, queries, k)):
+            for place, found in _candidates(vectors, queries, k):
+                asker = askers[place]
                 found = found[names[found] != asker]
-                scores = (vectors[found] * query).sum(axis=1)
+                scores = (vectors[found] * queries[place]).sum(axis=1)
+                if len(found) > k:
+                    near = ~(scores < np.partition(scores, -k)[-k])
+                    found, scores = found[near], scores[near]
                 best = np.lexsort((names[found], -scores))[:k]
                 out.append((np.full(len(best), asker), names[found][best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.array([], np.int64)] * 2 + [np.array([])]
