@@ -161,7 +161,8 @@ def draw(weighed: DataFrame, percent: int = 5, least_words: int = 20, seed: int
     """
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
+    # Stored, because sorting reads its input twice.
+    scored = stored(weighed, "weights").withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
     # Ids made within each part of the sorted rows begin with the part and go on with the row.
     fit = F.col("n_words") >= least_words
     ordered = scored.orderBy(fit.desc(), F.col("score").desc(), "doc_id").withColumn("place", F.monotonically_increasing_id())
