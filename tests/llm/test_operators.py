@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rowtap.llm import bpe, licenses, line_dedup, lm_score, mixing, nearest, ngram_join, quality, revisits, url_rules
 from rowtap.llm.components import components
 from rowtap.llm.shingles import scan_words
+from tests.conftest import data_dir
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,9 +76,17 @@ def test_nearest_finds_what_brute_force_finds(spark):
     assert nearest.nearest(df.limit(0), df).count() == 0
 
 
+def test_nearest_takes_very_large_and_small_vectors(spark):
+    sizes = [1e200, 1e-200, 1.0, 1e-320, 1e307]
+    df = spark.createDataFrame([(i, [sizes[i % 5], sizes[i % 5] * (i % 7), 0.0]) for i in range(60)], "vec_id bigint, embedding array<double>")
+    got = nearest.nearest(df, df, k=5).collect()
+    assert len(got) == 300 and {r.vec_id % 5 for r in got if r.query_id == 2} == {4}
+
+
 def test_scores_are_exact_for_single_words_and_better_with_the_model_on_known_texts(spark, ranks):
-    rows = [(i, prose(i % 40, 60)) for i in range(120)] + [(500, None), (501, " \n"), (None, "UNA mu"), (501, " \n")]
+    rows = [(i, prose(i % 40, 60)) for i in range(3000)] + [(5000, None), (5001, " \n"), (None, "UNA mu"), (5001, " \n")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    df = df.coalesce(1)  # so few texts teach a model little if each partition has some of them
     got = lm_score.score_texts(df, F.col("doc_id") % 3 == 0, ranks)
     split = [(i, i is not None and i % 3 == 0, [*(t or "").lower().split(), None]) for i, t in rows]
     counts = Counter(w for _, held, ws in split if not held for w in ws)
@@ -90,7 +100,7 @@ def test_scores_are_exact_for_single_words_and_better_with_the_model_on_known_te
     assert all(-1e6 < r.score < 0 for r in rows)
     assert sum(r.score for r in rows if not r.held_out) > sum(r.base_score for r in rows if not r.held_out)
     assert lm_score.score_texts(df.limit(0), F.lit(False), ranks).count() == 0
-    wordless = lm_score.score_texts(df.where("doc_id >= 500"), F.lit(False), ranks).collect()
+    wordless = lm_score.score_texts(df.where("doc_id >= 5000"), F.lit(False), ranks).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in wordless] == [(1, 1, 3)] * 3
 
 
@@ -103,11 +113,11 @@ def test_uses_of_words_are_counted_per_text():
 
 def test_scores_depend_on_the_order_of_common_words(spark, ranks):
     usual, turned = "ba ne tor lis mu " * 12, "mu lis tor ne ba " * 12
-    rows = [(i, usual) for i in range(60)] + [(100, turned)]
-    scores = lm_score.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") == 100, ranks)
+    rows = [(i, usual) for i in range(2000)] + [(5000, turned)]
+    scores = lm_score.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") == 5000, ranks)
     found = {r.doc_id: r for r in scores.collect()}
-    assert found[0].base_score == pytest.approx(found[100].base_score)
-    assert found[0].score > found[100].score + 0.01
+    assert found[0].base_score == pytest.approx(found[5000].base_score)
+    assert found[0].score > found[5000].score + 0.01
 
 
 def test_attention_learns_what_follows():
@@ -118,9 +128,32 @@ def test_attention_learns_what_follows():
     seen, real, after, counted = windows(ids, begins)
     assert counted.sum() == len(ids) and (after[counted] == ids).all()
     model = AttentionModel(12)
-    before = model.log10_probability(seen, real, after)[counted].mean()
+    before = model.log10_probability(seen, real, after)[0][counted].mean()
     model.fit(ids, begins, steps=200)
-    assert model.log10_probability(seen, real, after)[counted].mean() > before / 3
+    assert model.log10_probability(seen, real, after)[0][counted].mean() > before / 3
+
+
+def test_probabilities_of_the_next_word_add_up(ranks):
+    from rowtap.llm.attention import AttentionModel
+
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("ab", k=draw.randint(1, 3))) for _ in range(draw.randint(1, 30))) for _ in range(300)]
+    rules = lm_score.merge_rules(ranks)
+    model = AttentionModel(256 + len(rules))
+    model.heads = lm_score.word_heads(rules)
+    [words] = scan_words(pa.array(texts))
+    model.fit(*lm_score._spell(words, rules), steps=150)
+    every = ["".join(letters) for n in range(1, 8) for letters in itertools.product("ab", repeat=n)]
+    for before in ("", "ab ", "ba a bab ab b a "):
+        [words] = scan_words(pa.array([before + word for word in every] + [before]))
+        spelled, ends = lm_score._spelled(words, model, rules)
+        last = words.bounds[1:-1] - 1
+        assert 0.9 < sum(10.0 ** spelled[last]) + 10.0 ** ends[-1] <= 1 + 1e-5
+
+
+def test_unseen_documents_score_better_than_by_single_words(spark):
+    rows = lm_score.document_scores(spark, data_dir()).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    assert rows[2] > 100 and rows[0] > rows[1]
 
 
 def test_attention_learns_from_all_texts(spark, ranks):
@@ -131,7 +164,7 @@ def test_attention_learns_from_all_texts(spark, ranks):
     ids = len(lm_score._spell(next(scan_words(pa.array(["x"]))), rules)[0])
     model = AttentionModel(256 + len(rules))
     before = model.weights()
-    assert sum(lm_score.train(model, texts, 10**9, rules)) == 3500 * ids
+    assert sum(lm_score.train(model, texts, rules)) == 3500 * ids
     assert not np.array_equal(model.weights(), before)
 
 
