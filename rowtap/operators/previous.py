@@ -7,10 +7,9 @@ holding a third of the table.
 
 :func:`with_previous` splits such keys. Keys with more than ``rows_per_task``
 rows are *hot*; each hot key is cut into range buckets of its first ordering
-column, about ``rows_per_task`` rows each, and the window runs per
-``(key, bucket)``. The first row of a bucket then takes as its predecessor the
-last row of the nearest earlier non-empty bucket of the same key, from a table
-with one row per hot bucket; only those first rows (one per bucket) join it.
+column, about ``rows_per_task`` rows each, and one window runs per ``(key, bucket)``.
+Each bucket also gets the last row of the key's nearest earlier bucket, as its first,
+so the bucket's own first row finds its predecessor there.
 
 Hot keys are found without a shuffle per distinct key. Spark's frequent-items
 sketch (``approx_top_k``) over a 64-bit hash of the key tracks ``counters``
@@ -42,7 +41,7 @@ _BUCKET = "_rt_bucket"
 _NB, _LO, _HI = "_rt_nb", "_rt_lo", "_rt_hi"
 _PREV = "_rt_prev"
 _HASH = "_rt_key_hash"
-_LAST = "_rt_is_last"
+_ROW = "_rt_is_row"
 
 
 def task_rows(df: DataFrame, rows_per_task: int | None) -> int:
@@ -131,7 +130,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_col``: a struct of ``carry`` columns of the previous row in the key.
 
-    ``order`` is the full ordering (column expressions, ties broken as given);
+    ``order`` is the full ordering (columns, ascending with NULLs first);
     ``order_col`` is its first, numeric column, used to cut hot keys into ranges.
     NULL keys form their own key. The first row of a key gets a NULL ``prev_col``.
 
@@ -148,36 +147,15 @@ def with_previous(
 
     d = _null_safe_join(df, hot, keys)
     o = F.col(order_col).cast("double")
-    bucket = F.when(F.col(_NB).isNull(), F.lit(0)).otherwise(
-        F.least(
-            F.col(_NB) - 1,
-            F.floor((o - F.col(_LO)) * F.col(_NB) / (F.col(_HI) - F.col(_LO) + 1.0)).cast("long"),
-        )
+    bucket = F.least(
+        F.col(_NB) - 1, F.floor((o - F.col(_LO)) * F.col(_NB) / (F.col(_HI) - F.col(_LO) + 1.0)).cast("long")
     )
-    d = d.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    d = d.withColumn(_PREV, F.lag(carried).over(w)).withColumn(
-        _LAST, F.lead(F.lit(1)).over(w).isNull()
-    )
-    hot_row = F.col(_NB).isNotNull()
-    # Last row of every bucket of a hot key, and the one before it in key order:
-    # one row per hot bucket, so this table grows with the number of buckets only.
-    ends = d.where(hot_row & F.col(_LAST)).select(
-        *[F.col(k).alias(f"_rt_e_{k}") for k in keys],
-        F.col(_BUCKET).alias("_rt_b"),
-        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("_rt_end"),
-    )
-    wb = Window.partitionBy(*[f"_rt_e_{k}" for k in keys]).orderBy("_rt_b")
-    ends = ends.withColumn("_rt_before", F.lag("_rt_end").over(wb)).drop("_rt_end")
-    # Only the first row of each hot bucket lacks its predecessor; it alone joins
-    # the ends table (one row per bucket on each side, so no large shuffle).
-    needs_fix = hot_row & F.col(_PREV).isNull()
-    firsts = d.where(needs_fix)
-    cond = F.col(_BUCKET) == F.col("_rt_b")
-    for k in keys:
-        cond = cond & firsts[k].eqNullSafe(ends[f"_rt_e_{k}"])
-    fixed = firsts.join(ends, cond, "left").withColumn(prev_col, F.col("_rt_before"))
-    fixed = fixed.drop("_rt_b", "_rt_before", *[f"_rt_e_{k}" for k in keys])
-    rest = d.where(~needs_fix).withColumn(prev_col, F.col(_PREV))
-    out = rest.unionByName(fixed)
-    return out.drop(_BUCKET, _NB, _LO, _HI, _PREV, _LAST)
+    d = d.withColumn(_BUCKET, bucket).drop(_NB, _LO, _HI)
+    # The last row of each bucket of a hot key is added to the next one as its first:
+    # one row per bucket, so these grow with the number of buckets only.
+    last = d.where(F.col(_BUCKET).isNotNull()).groupBy(*keys, _BUCKET).agg(F.max_by(carried, F.struct(*order)).alias(_PREV))
+    ends = last.withColumn(_PREV, F.lag(_PREV).over(Window.partitionBy(*keys).orderBy(_BUCKET))).where(F.col(_PREV).isNotNull())
+    seeds = ends.select(*keys, _BUCKET, F.lit(0).alias(_ROW), *[F.col(_PREV)[c].alias(c) for c in carry if c not in keys])
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(_ROW, *order)
+    rows = d.withColumn(_ROW, F.lit(1)).unionByName(seeds, allowMissingColumns=True).withColumn(prev_col, F.lag(carried).over(w))
+    return rows.where(F.col(_ROW) == 1).drop(_BUCKET, _ROW)

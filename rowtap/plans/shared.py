@@ -24,7 +24,7 @@ from rowtap.storage import new_dir
 EVENT_PAYLOAD = ["user_id", "event_type", "value"]
 def _event_ties():
     """Ties in event_id go by event type, then value, NULLs first."""
-    return [F.col("event_type").asc_nulls_first(), F.col("value").asc_nulls_first()]
+    return [F.col("event_type"), F.col("value")]
 
 # Order status treated as an operation code: open, pending and finished orders.
 ORDER_STATUS_KINDS = {"O": INSERT, "P": UPDATE_AFTER, "F": DELETE}
