@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs labelled documents prove safe.
 
 Fixed limits reject what is plainly unusable (too few words, mostly repeated
-passages). Further signs of junk, each a share between 0 and 1, reject a document
-above a cutoff. A cutoff is used only when labelled good documents show, by the
-exact binomial test, that it rejects at most a stated share of good ones. Every
-stratum (language) has cutoffs of its own.
+passages). Further signs of junk are shares between 0 and 1, and the worst of them
+rejects a document above a cutoff. A cutoff is used only when labelled good documents
+show, by the exact binomial test, that it rejects at most a stated share of good ones.
+Every stratum (language) has a cutoff of its own.
 """
 
 from __future__ import annotations
@@ -20,11 +20,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
-# Signs of junk: name, and how to get the share from the measures.
-SIGNS = ("symbol_share", "upper_share", "dup_line_share")
-# Cutoffs tried for every sign, from the mildest to the strictest.
+# Cutoffs tried for the worst sign of junk, from the mildest to the strictest.
 CUTOFFS = (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05)
-# Most good documents that one sign may reject, and the chance that any cutoff breaks this.
+# Most good documents of a stratum that may be rejected, and the chance that any cutoff breaks this.
 MAX_FALSE_REJECTION = 0.01
 RISK = 0.05
 
@@ -104,15 +102,12 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
-def signs(m: Column) -> Column:
-    """The signs of junk of a document with measures ``m``, as a map from name to share."""
+def junk_share(m: Column) -> Column:
+    """The worst sign of junk of a document with measures ``m``: symbols, capitals or repeated lines, from 0 to 1."""
     share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
-    values = (
-        share(m["n_symbols"], m["word_chars"]),
-        share(m["n_upper"], m["word_chars"]),
-        share(m["n_dup_lines"], m["n_lines"]),
+    return F.greatest(
+        share(m["n_symbols"], m["word_chars"]), share(m["n_upper"], m["word_chars"]), share(m["n_dup_lines"], m["n_lines"])
     )
-    return F.create_map(*[x for name, v in zip(SIGNS, values) for x in (F.lit(name), v)])
 
 
 def binomial_log_tail(n: Column, k: Column, p: float) -> Column:
@@ -135,57 +130,40 @@ def safe_cutoffs(
     max_false_rejection: float = MAX_FALSE_REJECTION,
     risk: float = RISK,
 ) -> DataFrame:
-    """The strictest safe cutoff per stratum and sign: ``stratum, sign, cutoff``.
+    """The strictest safe cutoff of :func:`junk_share` per stratum: ``stratum, cutoff``.
 
     ``measured`` comes from :func:`measure`; ``labels`` (``doc_id``, ``quality``) name
     good documents with quality 1. Good documents that pass the fixed limits test the
-    cutoffs, the mildest first; testing a sign ends at the first cutoff that fails, so
+    cutoffs, the mildest first; testing a stratum ends at the first cutoff that fails, so
     trying many cutoffs needs no correction, and ``risk`` is divided by the number of
-    signs and strata (Bonferroni). Where good documents are too few to prove
-    anything, a sign has no cutoff and rejects nothing. A document labelled twice
-    counts as good if any label says so; labels without a document are left out.
+    strata (Bonferroni). Where good documents are too few to prove anything, a stratum
+    has no cutoff. A document labelled twice counts as good if any label says so; labels
+    without a document are left out.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     m = F.col("measures")
-    tried = (
-        measured.where(~base_failed(m))
-        .join(good, "doc_id", "left_semi")
-        .select(quoted(stratum).alias("stratum"), F.explode(signs(m)).alias("sign", "share"))
-    )
-    over = tried.groupBy("stratum", "sign").agg(
+    tried = measured.where(~base_failed(m)).join(good, "doc_id", "left_semi").select(quoted(stratum).alias("stratum"), junk_share(m).alias("share"))
+    over = tried.groupBy("stratum").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("share") > c).alias(f"over{i}") for i, c in enumerate(CUTOFFS)]
     )
-    steps = F.array(
-        *[F.struct(F.lit(i).alias("step"), F.lit(c).alias("cutoff"), F.col(f"over{i}").alias("k")) for i, c in enumerate(CUTOFFS)]
-    )
-    tests = over.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).select(
-        "stratum", "sign", "n", "tests", F.inline(steps)
-    )
+    steps = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"over{i}").alias("k")) for i, c in enumerate(CUTOFFS)])
+    tests = over.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).select("stratum", "n", "tests", F.inline(steps))
     # At or above the allowed share the test can't succeed; its long sum isn't needed.
     log_p = F.when(
         F.col("k") < F.col("n") * max_false_rejection, binomial_log_tail(F.col("n"), F.col("k"), max_false_rejection)
     ).otherwise(0.0)
     failed = log_p > F.log(F.lit(risk) / F.col("tests"))
-    in_turn = Window.partitionBy("stratum", "sign").orderBy("step")
-    return (
-        tests.withColumn("stopped", F.max(failed).over(in_turn))
-        .where(~F.col("stopped"))
-        .groupBy("stratum", "sign")
-        .agg(F.min("cutoff").alias("cutoff"))
-    )
+    in_turn = Window.partitionBy("stratum").orderBy(F.col("cutoff").desc())
+    return tests.withColumn("stopped", F.max(failed).over(in_turn)).where(~F.col("stopped")).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", out: str = "kept") -> DataFrame:
     """``measured`` with a boolean column ``out``: false for documents that a rule rejects."""
-    limits = cutoffs.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("sign", "cutoff"))).alias("_limits")
-    )
+    limits = cutoffs.select("stratum", F.col("cutoff").alias("_cutoff"))
     found = measured.join(limits, quoted(stratum).eqNullSafe(F.col("stratum")), "left")
     m = F.col("measures")
-    junk = F.exists(
-        F.map_entries(signs(m)), lambda s: F.coalesce(s["value"] > F.element_at(F.col("_limits"), s["key"]), F.lit(False))
-    )
-    return found.withColumn(out, ~base_failed(m) & ~junk).drop("stratum", "_limits")
+    junk = F.coalesce(junk_share(m) > F.col("_cutoff"), F.lit(False))
+    return found.withColumn(out, ~base_failed(m) & ~junk).drop("stratum", "_cutoff")
 
 
 def filter_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

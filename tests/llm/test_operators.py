@@ -228,6 +228,18 @@ def test_quality_cutoffs_keep_good_documents(spark):
     assert quality.filter_quality(docs.limit(0), labels).count() == 0
 
 
+def test_quality_cutoffs_keep_their_limit(spark):
+    """Of 100 made-up strata, half lose 1.3 % of good documents at any cutoff, and half none."""
+    symbols = F.when((F.col("id") % 2 == 1) & (F.rand(5) < 0.013), 100).otherwise(0)
+    measures = F.struct(
+        F.lit(100).alias("n_words"), F.lit(100).alias("word_chars"), symbols.alias("n_symbols"), F.lit(0).alias("n_upper"),
+        F.lit(9).alias("n_lines"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
+    )
+    measured = spark.range(150_000).select(F.col("id").alias("doc_id"), (F.col("id") % 100).alias("lang"), measures.alias("measures"))
+    cutoffs = quality.safe_cutoffs(measured, measured.select("doc_id", F.lit(1).alias("quality"))).collect()
+    assert {r.stratum: r.cutoff for r in cutoffs} == {lang: min(quality.CUTOFFS) for lang in range(0, 100, 2)}
+
+
 def test_revisits(spark):
     rows = [
         (1, "http://www.A.org/x#f", 0, 200, {"ETag": '"1"', "Content-Length": "4", "Server": "s"}, "body"),
