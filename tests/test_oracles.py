@@ -18,7 +18,7 @@ from rowtap.plans import (
     versions,
     versions_sql,
 )
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import _duck, assert_same_rows, data_dir
 
 CASES = [
     (feed.tag_row_kinds, feed_sql.TAG_ROW_KINDS_SQL),
@@ -90,7 +90,6 @@ CASES = [
     (feed.log_feed_without_counters, feed_sql.LOG_FEED_WITHOUT_COUNTERS_SQL),
     (feed.log_change_feed_throttled, feed_sql.LOG_CHANGE_FEED_THROTTLED_SQL),
     (logs.archive_sink_log, logs_sql.ARCHIVE_SINK_LOG_SQL),
-    (sinks.run_declared_sinks, sinks_sql.RUN_DECLARED_SINKS_SQL),
     (shared.log_to_declared_tables, shared_sql.LOG_TO_DECLARED_TABLES_SQL),
     (shared.log_events_batch, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
     (shared.log_events_sql, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
@@ -110,6 +109,12 @@ def test_job_matches_sql_on_odd_rows(spark, duck_odd, job, sql):
     assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
 
 
+def test_declared_sinks_match_sql(spark):
+    """On the smallest tables, as some of the declared sinks are slow on purpose."""
+    with _duck("sf0.001") as con:
+        assert_same_rows(sinks.run_declared_sinks(spark, data_dir("sf0.001")), con, sinks_sql.RUN_DECLARED_SINKS_SQL)
+
+
 TIME_ZONE_CASES = [
     (feed.kind_counts_per_hour, feed_sql.KIND_COUNTS_PER_HOUR_SQL),
     (feed.redelivery_rate, feed_sql.REDELIVERY_RATE_SQL),
