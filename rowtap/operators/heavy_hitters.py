@@ -1,100 +1,31 @@
-"""Heavy hitters in one pass: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``counters`` candidate keys over its rows (each Arrow
-batch is counted with ``value_counts`` and merged into the summary with an Arrow
-``group_by``, so no Python runs per row or per key). When
-the summary overflows, every counter drops by the ``(counters + 1)``-th largest
-value, so a counter underestimates its key's true count in the task by at most
-``task_rows / (counters + 1)``. The per-task summaries (at most ``counters`` rows
-each) are summed per key by an ordinary aggregation, so the total error of any
-estimate is at most ``N / (counters + 1)`` for ``N`` rows, and an estimate never
-exceeds the true count.
-"""
+"""Heavy hitters in one pass, by Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _summaries(counters: int, key_type: T.DataType):
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    arrow_key = to_arrow_type(key_type)
-
-    def run(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
 
-        keys = pa.array([], type=arrow_key)
-        counts = np.zeros(0, dtype=np.int64)
-        rows = 0
-        for batch in batches:
-            rows += batch.num_rows
-            vc = pc.value_counts(batch.column(0).cast(arrow_key))
-            merged = (
-                pa.table(
-                    {
-                        "k": pa.concat_arrays([keys, vc.field("values")]),
-                        "c": pa.concat_arrays([pa.array(counts, type=pa.int64()), vc.field("counts")]),
-                    }
-                )
-                .group_by("k")
-                .aggregate([("c", "sum")])
-            )
-            keys = merged.column("k").combine_chunks()
-            counts = merged.column("c_sum").to_numpy()
-            if len(counts) > counters:
-                # Every counter drops by the (counters + 1)-th largest; those left stay positive.
-                cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
-                keep = counts > cut
-                keys = keys.filter(pa.array(keep))
-                counts = counts[keep] - cut
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([keys, pa.array([None], type=arrow_key)]),
-                pa.array(np.append(counts, 0), type=pa.int64()),
-                pa.array(np.append(np.zeros(len(counts), dtype=np.int64), rows), type=pa.int64()),
-            ],
-            names=["key", "count", "rows"],
-        )
+# The sketch's error, as a share of all rows, is this over the number of items that it tracks, at most.
+ERROR = 3.5
 
-    return run
 
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``, with estimated counts: ``key, est``.
 
-def estimated_counts(df: DataFrame, key: str, counters: int = 400) -> DataFrame:
-    """Per-key count estimates merged from one summary per task: ``key, est, rows``.
-
-    ``est`` is at most ``N / (counters + 1)`` below the true count of ``N`` rows
-    and never above it; keys a task dropped are missing from its summary. The row
-    with a NULL key carries the row total in ``rows`` (and any NULL-key count).
-    The merge shuffles at most ``counters + 1`` rows per task.
+    Guarantees, for ``N`` rows and error bound ``e = 3.5 * N / counters``: every key with at
+    least ``share * N`` rows is reported, none with less than ``share * N - 2 * e``, and each
+    ``est`` is within ``e`` of the true count. NULL keys are not reported. Each task keeps
+    ``counters`` items at most, and only these are merged.
     """
-    key_type = df.schema[key].dataType
-    schema = T.StructType(
-        [
-            T.StructField("key", key_type, True),
-            T.StructField("count", T.LongType(), False),
-            T.StructField("rows", T.LongType(), False),
-        ]
+    error = ERROR / counters
+    if share <= 2 * error:
+        raise ValueError("share is too small for this number of counters")
+    most = min(counters, math.ceil(1 / (share - 2 * error)) + 1)
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("n")))
+        .select(F.col("item").alias(key), F.col("count").alias("est"))
     )
-    parts = df.select(key).mapInArrow(_summaries(counters, key_type), schema)
-    return parts.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-
-
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 400) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``df``, with estimated counts.
-
-    Guarantees, for ``N`` rows and error bound ``e = N / (counters + 1)``: every key
-    with at least ``share * N`` rows is reported; a reported key has more than
-    ``share * N - e`` rows; each ``est`` is within ``e`` below the true count.
-    NULL keys are not reported.
-    """
-    merged = estimated_counts(df, key, counters)
-    total = merged.select(F.sum("rows")).scalar()
-    slack = total / F.lit(float(counters + 1))
-    return merged.where(
-        F.col("key").isNotNull() & (F.col("est") >= F.lit(share) * total - slack)
-    ).select(F.col("key").alias(key), "est")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, UPDATE_BEFORE
 from rowtap.functions.render import prefix, row_text
 from rowtap.operators.changelog import apply_changelog_mode, count_by_kind
+from rowtap.operators.heavy_hitters import heavy_hitters
 from rowtap.operators.previous import with_previous
 from rowtap.functions.options import LoggerOptions
 from rowtap.operators.logger_source import SinkSettings
@@ -553,14 +554,8 @@ def live_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
-    """Order rows taking at least ``share`` of all feed rows, found in one pass.
-
-    With 400 counters per task the estimates are at most ``N / 401`` below the
-    true counts, so every key at ``share`` is found and none under half of it.
-    """
-    from rowtap.operators.heavy_hitters import heavy_hitters
-
-    return heavy_hitters(read_feed(spark, base_dir), "row_key", share=share, counters=400)
+    """Order rows taking at least ``share`` of all feed rows, found in one pass."""
+    return heavy_hitters(read_feed(spark, base_dir), "row_key", share)
 
 
 def op_code_profile(spark: SparkSession, base_dir: str) -> DataFrame:

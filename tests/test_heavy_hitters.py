@@ -18,10 +18,11 @@ def test_guarantees_hold(spark):
     for k in keys:
         if k is not None:
             exact[k] = exact.get(k, 0) + 1
-    got = {r.k: r.est for r in heavy_hitters(df, "k", share=0.01, counters=400).collect()}
+    got = {r.k: r.est for r in heavy_hitters(df, "k", share=0.01).collect()}
     for k, c in exact.items():
         if c >= 0.01 * n:
             assert k in got
     for k, est in got.items():
         assert exact[k] >= 0.005 * n
         assert abs(exact[k] - est) <= 0.005 * n
+    assert heavy_hitters(df.limit(0), "k").count() == 0
