@@ -38,6 +38,7 @@ import json
 import logging
 import os
 import sys
+import time
 import uuid
 from collections.abc import MutableMapping
 from dataclasses import dataclass, field
@@ -105,6 +106,11 @@ def _local(path: str) -> str | None:
     return path
 
 
+def is_local(path: str) -> bool:
+    """True unless ``path`` names another file system than the machine's own."""
+    return _local(path) is not None
+
+
 def open_output(path: str):
     """Open ``path`` (local or any URI pyarrow supports) for binary writing."""
     local = _local(path)
@@ -437,6 +443,8 @@ class _LogWriterBase:
                 key, {"counts": dict.fromkeys(KINDS, 0), "rows": 0, "printed": 0, "files": [], "instances": 0}
             )
             summary = {
+                "name": manifest_name,
+                "committed_at": time.time_ns() // 1000,
                 "job": self.job_id,
                 "sink": key,
                 "print_identifier": settings.options.print_identifier,

@@ -2,19 +2,22 @@
 
 :func:`write_log` is the main entry: it validates the options, applies the
 changelog mode (dropping ``-U`` unless ``all-changelog-mode``), observes the
-four per-kind counters in the JVM, renders each row in the JVM, and hands the
-lines to the ``logger`` data source, whose tasks pace and print them. A muted
-sink hands over only each row's kind and a hash of its payload, so that every
-row is evaluated and every task logs its mute notice.
+four per-kind counters in the JVM and renders each row in the JVM. Lines that go to
+files without a rate limit are written by Spark itself, on any file system it can
+reach; all others are handed to the ``logger`` data source, whose tasks pace and print
+them. A muted sink hands over only each row's kind and a hash of its payload, so that
+every row is evaluated and every task logs its mute notice.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ from rowtap.operators.logger_source import (
     SINKS_OPTION,
     LoggerDataSource,
     SinkSettings,
+    is_local,
     list_files,
     read_text,
 )
@@ -40,6 +44,11 @@ from rowtap.shipping import ship_package
 
 # Schema of one record in a per-task log file.
 RECORD_SCHEMA = "line string, kind string, seq bigint, sub_seq int"
+# Schema of the manifest of lines that Spark wrote.
+MANIFEST_SCHEMA = "name string, committed_at bigint, " + ", ".join(
+    f"{c} bigint" for c in (*COUNTER_NAMES, "rows", "printed")
+) + ", files array<string>"
+
 
 def register(spark: SparkSession) -> None:
     """Register the ``logger`` data source with ``spark`` (idempotent)."""
@@ -131,18 +140,25 @@ def write_log(
 
     register(spark)
     frame = _sink_frame(delivered, opts, log_dir, fields, record_fields=record_fields)
-    writer = (
-        frame.write.format("logger").mode("append").options(**opts.to_options()).option(INPUT_OPTION, RENDERED)
-    )
-    if log_dir:
-        writer = writer.option(LOG_DIR, log_dir)
-    if manifest:
-        writer = writer.option(MANIFEST_OPTION, manifest)
-    writer.save()
+    # Without pacing and notices nothing is left to do per task but to write.
+    plain = log_dir and not opts.mute_output and not opts.rate_limited
+    if plain:
+        lines = f"{log_dir.rstrip('/')}/lines-{uuid.uuid4().hex}"
+        frame.select(RECORD_COL).write.text(lines)
+    else:
+        writer = frame.write.format("logger").mode("append").options(**opts.to_options()).option(INPUT_OPTION, RENDERED)
+        if log_dir:
+            writer = writer.option(LOG_DIR, log_dir)
+        if manifest:
+            writer = writer.option(MANIFEST_OPTION, manifest)
+        writer.save()
     got = obs.get
     result = {name: int(got.get(name) or 0) for name in COUNTER_NAMES}
     result["rows"] = int(got.get("rows") or 0)
     result["printed"] = 0 if opts.mute_output else result["rows"]
+    if plain:
+        commit = (manifest or f"job-{uuid.uuid4().hex}", time.time_ns() // 1000, *result.values(), [lines])
+        spark.createDataFrame([commit], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}")
     return result
 
 
@@ -230,17 +246,27 @@ def write_routed(frame: DataFrame, sinks: Mapping[str, SinkSettings], manifest:
     writer.save()
 
 
+def _manifest_texts(folder: str) -> list[str]:
+    """The manifests in ``folder``, read by Spark unless it is local; none if it is missing."""
+    if is_local(folder):
+        return [text for p in list_files(folder, ".json") for text in read_text(p).splitlines()]
+    try:
+        return [r.value for r in SparkSession.active().read.text(folder, pathGlobFilter="*.json").collect()]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def _manifests(log_dir: str) -> list[dict]:
-    return [json.loads(read_text(p)) for p in list_files(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}", ".json")]
+    """What was committed to ``log_dir``; of commits with the same name, the last one."""
+    found = [json.loads(text) for text in _manifest_texts(f"{log_dir.rstrip('/')}/{MANIFEST_DIR}")]
+    return list({m["name"]: m for m in sorted(found, key=lambda m: m["committed_at"])}.values())
 
 
 def log_files(log_dir: str, manifest: str | None = None) -> list[str]:
-    """Files committed to ``log_dir``, from its manifests (or from the one named ``manifest``)."""
-    if manifest:
-        folder = f"{log_dir.rstrip('/')}/{MANIFEST_DIR}"
-        paths = [p for p in list_files(folder, ".json") if p.endswith(f"/{manifest}.json")]
-        return sorted({f for p in paths for f in json.loads(read_text(p)).get("files", [])})
-    return sorted({f for m in _manifests(log_dir) for f in m.get("files", [])})
+    """Files and folders committed to ``log_dir``, from its manifests (or from the one named ``manifest``)."""
+    return sorted({f for m in _manifests(log_dir) if manifest in (None, m["name"]) for f in m.get("files", [])})
 
 
 def read_log(spark: SparkSession, log_dir: str, extra_schema: str | None = None) -> DataFrame:

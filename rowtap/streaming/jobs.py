@@ -11,6 +11,7 @@ at-least-once logger does.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def batch_name(batch_id: int) -> str:
 def save_counters(counters: dict, folder: str, batch_id: int) -> None:
     """Store one micro-batch's counters under ``folder`` (replaces a replayed batch's)."""
     summary = {name: int(counters.get(name, 0)) for name in COUNTER_NAMES}
-    summary.update(rows=int(counters.get("rows", 0)), printed=int(counters.get("printed", 0)), batch=batch_id)
+    summary.update(rows=int(counters.get("rows", 0)), printed=int(counters.get("printed", 0)), name=batch_name(batch_id), committed_at=time.time_ns() // 1000)
     with open_output(f"{folder.rstrip('/')}/{MANIFEST_DIR}/{batch_name(batch_id)}.json") as out:
         out.write(json.dumps(summary).encode("utf-8"))
 

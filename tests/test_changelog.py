@@ -130,7 +130,7 @@ def test_update_before_directly_precedes_its_update_after(spark, tmp_path, all_m
     import glob
     import json
 
-    for path in glob.glob(f"{log_dir}/*.jsonl"):
+    for path in glob.glob(f"{log_dir}/lines-*/part-*"):
         with open(path, encoding="utf-8") as f:
             lines += [json.loads(x) for x in f]
     kinds = [r["kind"] for r in lines]

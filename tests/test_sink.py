@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 import rowtap
 from rowtap.functions.options import OptionError
-from rowtap.operators.sink import create_logger_table
+from rowtap.operators import sink
+from rowtap.operators.sink import create_logger_table, log_files
 from tests.test_changelog import golden_changelog
 
 
@@ -239,3 +240,33 @@ def test_lines_are_written_without_counters(spark, tmp_path):
     assert rowtap.read_log(spark, d).count() == 10
     counters = rowtap.read_counters(d)
     assert counters["numberOfInsertRecords"] is None and counters["printed"] == 10
+
+
+def test_spark_writes_lines_that_nothing_holds_up(spark, tmp_path):
+    d = str(tmp_path / "log")
+    rowtap.write_log(_one_partition_changelog(spark), log_dir=d, all_changelog_mode=True)
+    assert not _files(d)
+    (lines,) = log_files(d)
+    # A file holds the lines of a task in order, so that -U stands before its +U.
+    kinds = [r.kind for r in spark.read.json(lines).collect()]
+    assert all(after == "+U" for before, after in zip(kinds, kinds[1:]) if before == "-U")
+
+
+@pytest.mark.parametrize("first", [{}, {"records-per-second": "1000"}])
+def test_repeated_batch_replaces_its_lines(spark, tmp_path, first):
+    d = str(tmp_path / "log")
+    changes = _one_partition_changelog(spark)
+    rowtap.write_log(changes, log_dir=d, manifest="batch-1", options=first)
+    rowtap.write_log(changes, log_dir=d, manifest="batch-2")
+    rowtap.write_log(changes, log_dir=d, manifest="batch-1")
+    assert rowtap.read_log(spark, d).count() == 12
+    assert rowtap.read_counters(d)["rows"] == 12 and rowtap.read_counters(d)["commits"] == 2
+    assert len(log_files(d, "batch-1")) == 1
+
+
+def test_manifests_are_read_through_spark_where_python_has_no_access(spark, tmp_path, monkeypatch):
+    d = str(tmp_path / "log")
+    monkeypatch.setattr(sink, "is_local", lambda path: False)
+    assert rowtap.read_log(spark, d).count() == 0
+    rowtap.write_log(_one_partition_changelog(spark), log_dir=d)
+    assert rowtap.read_log(spark, d).count() == 6
