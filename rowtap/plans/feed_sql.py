@@ -272,7 +272,8 @@ SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, kind, coun
 
 LOG_FEED_WITHOUT_COUNTERS_SQL = LOG_CHANGE_FEED_ALL_MODE_SQL
 
-LOG_RESTORED_IMAGES_SQL = f"""WITH once AS (SELECT DISTINCT ON (change_id) *, {FEED_KIND} AS kind FROM change_feed),
+# Each change once, with missing before images taken from what is known of its row.
+KNOWN_IMAGES_CTE = f"""once AS (SELECT DISTINCT ON (change_id) *, {FEED_KIND} AS kind FROM change_feed),
 walk AS (
   SELECT *, last_value(CASE WHEN kind = '-D' THEN {{'gone': true, 'image': NULL}}
                             WHEN kind IN ('+I', '+U') AND after IS NOT NULL THEN {{'gone': false, 'image': after}} END IGNORE NULLS)
@@ -283,7 +284,9 @@ tagged AS (
   SELECT * REPLACE (coalesce(before, CASE WHEN kind IN ('+U', '-D') THEN known.image END) AS before),
          before IS NULL AND kind IN ('+U', '-D') AND known.image IS NOT NULL AS filled
   FROM walk
-),
+)"""
+
+LOG_RESTORED_IMAGES_SQL = f"""WITH {KNOWN_IMAGES_CTE},
 valid_rows AS (SELECT * FROM tagged WHERE coalesce({FEED_VALID}, false)),
 {EXPANDED_CTE.replace('FROM tagged', 'FROM valid_rows')}
 SELECT change_id, sub_seq, kind, coalesce(filled, false) AND kind IN ('-U', '-D') AS restored,

@@ -9,6 +9,8 @@ from rowtap.plans import (
     feed_sql,
     logs,
     logs_sql,
+    order_changes,
+    order_changes_sql,
     reports,
     reports_sql,
     shared,
@@ -91,6 +93,9 @@ CASES = [
     (feed.log_change_feed_throttled, feed_sql.LOG_CHANGE_FEED_THROTTLED_SQL),
     (logs.archive_sink_log, logs_sql.ARCHIVE_SINK_LOG_SQL),
     (shared.log_to_declared_tables, shared_sql.LOG_TO_DECLARED_TABLES_SQL),
+    (order_changes.order_audit_trail, order_changes_sql.ORDER_AUDIT_TRAIL_SQL),
+    (order_changes.undo_order_changes, order_changes_sql.UNDO_ORDER_CHANGES_SQL),
+    (order_changes.log_feed_pseudonymized, order_changes_sql.LOG_FEED_PSEUDONYMIZED_SQL),
     (shared.log_events_batch, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
     (shared.log_events_sql, shared_sql.EVENTS_CHANGELOG_LINES_SQL),
     (shared.log_events_muted, shared_sql.EVENTS_MUTED_COUNTERS_SQL),
