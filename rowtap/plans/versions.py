@@ -20,6 +20,7 @@ from rowtap.operators.previous import with_previous
 from rowtap.operators.running_totals import running_totals
 from rowtap.operators.sink import read_log, write_log
 from rowtap.operators.state_table import merge_rows, read_pieces
+from rowtap.operators.top_changes import top_changes
 from rowtap.plans.common import log, log_and_read, write_table
 from rowtap.sources.tables import read_table
 from rowtap.storage import new_dir
@@ -246,3 +247,15 @@ def log_balances_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     log.info("balances-by-status: counters %s, log folder %s", counters, log_dir)
     lines = read_log(spark, log_dir, "status string, n bigint, total decimal(28,2)")
     return lines.select("seq", "sub_seq", "kind", *shown, "line")
+
+
+def log_top_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Log every account that joins, changes or leaves the ``k`` with the highest balance, identifier ``top``."""
+    balance = F.when(F.col(KIND_COL) != DELETE, F.col("balance")).alias("value")
+    changes = account_changelog(read_versions(spark, base_dir)).where(F.col(KIND_COL) != UPDATE_BEFORE)
+    stored = write_table(changes.select(F.col("entity_key").alias("key"), F.col(SEQ_COL).alias("seq"), balance), spark, "account-balances")
+    top = top_changes(spark.read.parquet(stored), k).withColumnsRenamed({"key": "entity_key", "value": "balance"})
+    log_dir, shown = new_dir(spark, "top-accounts"), ["entity_key", "balance"]
+    counters = write_log(top, log_dir=log_dir, fields=shown, record_fields=shown, print_identifier="top", all_changelog_mode=True)
+    log.info("top-accounts: counters %s, log folder %s", counters, log_dir)
+    return read_log(spark, log_dir, "entity_key bigint, balance decimal(18,2)").select("seq", "sub_seq", "kind", *shown, "line")

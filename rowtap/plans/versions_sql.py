@@ -170,3 +170,27 @@ events AS (
 SELECT seq, sub_seq, kind, status, n, total,
        'bal-toString: ' || kind || '[' || {fields_text(["status", plain_text("n"), plain_text("CAST(total AS DECIMAL(28,2))")])} || ']' AS line
 FROM events"""
+
+LOG_TOP_ACCOUNTS_SQL = f"""WITH changes AS ({KEYED_CHANGELOG_SQL}),
+periods AS (
+  SELECT seq, entity_key, CASE WHEN kind <> '-D' THEN balance END AS balance, lead(seq) OVER (PARTITION BY entity_key ORDER BY seq) AS until
+  FROM changes WHERE sub_seq = 1
+),
+steps AS (SELECT seq, row_number() OVER (ORDER BY seq) AS step FROM periods),
+boards AS (
+  SELECT step, entity_key, balance FROM steps s JOIN periods p ON p.seq <= s.seq AND (until IS NULL OR until > s.seq)
+  WHERE balance IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY step ORDER BY balance DESC, entity_key) <= 10
+),
+pairs AS (
+  SELECT coalesce(new.step, old.step + 1) AS step, coalesce(new.entity_key, old.entity_key) AS entity_key, old.balance AS was, new.balance AS now
+  FROM boards new FULL JOIN boards old ON new.step = old.step + 1 AND new.entity_key = old.entity_key
+  WHERE new.balance IS DISTINCT FROM old.balance
+),
+events AS (
+  SELECT step, 1 AS sub_seq, CASE WHEN was IS NULL THEN '+I' ELSE '+U' END AS kind, entity_key, now AS balance FROM pairs WHERE now IS NOT NULL
+  UNION ALL
+  SELECT step, CASE WHEN now IS NULL THEN 1 ELSE 0 END, CASE WHEN now IS NULL THEN '-D' ELSE '-U' END, entity_key, was FROM pairs WHERE was IS NOT NULL
+)
+SELECT seq, sub_seq, kind, entity_key, balance, 'top-toString: ' || kind || '[' || entity_key || ', ' || balance || ']' AS line
+FROM events JOIN steps USING (step)"""

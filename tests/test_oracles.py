@@ -93,6 +93,7 @@ CASES = [
     (feed.log_change_feed_throttled, feed_sql.LOG_CHANGE_FEED_THROTTLED_SQL),
     (logs.archive_sink_log, logs_sql.ARCHIVE_SINK_LOG_SQL),
     (shared.log_to_declared_tables, shared_sql.LOG_TO_DECLARED_TABLES_SQL),
+    (versions.log_top_accounts, versions_sql.LOG_TOP_ACCOUNTS_SQL),
     (order_changes.order_audit_trail, order_changes_sql.ORDER_AUDIT_TRAIL_SQL),
     (order_changes.undo_order_changes, order_changes_sql.UNDO_ORDER_CHANGES_SQL),
     (order_changes.log_feed_pseudonymized, order_changes_sql.LOG_FEED_PSEUDONYMIZED_SQL),
