@@ -19,14 +19,43 @@ from pyspark.sql import functions as F
 
 from rowtap.llm.common import let, read, stored
 
-# License and notice, as projects put them into their files.
+# License and notice, as projects put them into their files. Licenses are named as on the SPDX
+# list, where they have a name. What tells two licenses apart takes up a fifth of a notice or more.
 NOTICES = [
+    ("AFL-3.0", "Licensed under the Academic Free License version 3.0"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
     ),
+    ("Artistic-2.0", "under the terms of the Artistic License 2.0"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "governed by a BSD-style license"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License v. 2.0"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("GFDL-1.3", "under the terms of the GNU Free Documentation License, Version 1.3"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -34,27 +63,31 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
+    ("All rights reserved", "All rights reserved"),
 ]
 WIDTH = 5
 BANDS = 32
 CONTAINED = 0.8
-_SEEDS = [random.Random(i).getrandbits(63) for i in range(BANDS)]
+# Each band puts shingles into an order of its own: by (a * shingle + b) modulo this prime.
+_PRIME = 2**31 - 1
+_ORDERS = [(random.Random(i).randrange(1, _PRIME), random.Random(-i - 1).randrange(_PRIME)) for i in range(BANDS)]
+
+
+# What stands between words, which are runs of letters and digits.
+_GAP = r"[^\p{L}\p{N}]+"
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
 
 
 def shingles(text: Column, width: int = WIDTH) -> Column:
     """Hashes of the ``width``-word shingles of a text, in order; words are runs of letters and digits."""
-    split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     return let(
-        split,
+        _words(text),
         lambda w: F.when(
             F.size(w) >= width,
             F.transform(F.sequence(F.lit(1), F.size(w) - (width - 1)), lambda i: F.xxhash64(F.slice(w, i, F.lit(width)))),
@@ -63,12 +96,26 @@ def shingles(text: Column, width: int = WIDTH) -> Column:
 
 
 def min_hashes(grams: Column) -> Column:
-    """MinHash values: per band, the shingle whose hash comes first after its bits are flipped by the band's seed."""
+    """MinHash values: per band, the least place that a shingle has in the band's order."""
+    return let(
+        F.transform(grams, lambda g: F.pmod(g, F.lit(_PRIME))),
+        lambda xs: F.array(*[F.array_min(F.transform(xs, lambda x: (x * F.lit(a) + F.lit(b)) % F.lit(_PRIME))) for a, b in _ORDERS]),
+    )
+
+
+def _short_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
+    """Where texts first hold each notice that has too few words for a shingle, word for word."""
+    said = notices.select("license", _words(F.col("notice")).alias("words")).where(F.size("words").between(1, WIDTH - 1))
+    text = F.lower("text")
 
-    def first(seed: int) -> Column:
-        return F.array_min(F.transform(grams, lambda g: g.bitwiseXOR(F.lit(seed)))).bitwiseXOR(F.lit(seed))
+    def find(license: str, words: list[str]) -> Column:
+        at = F.regexp_instr(text, F.lit(r"(?<![\p{L}\p{N}])" + _GAP.join(words) + r"(?![\p{L}\p{N}])"))
+        place = F.size(_words(F.substring(text, F.lit(1), at - 1)))
+        return F.when(at > 0, F.struct(F.lit(license).alias("license"), F.lit(1.0).alias("containment"), place.alias("found")))
 
-    return F.array(*[first(seed) for seed in _SEEDS])
+    found = [find(r["license"], r["words"]) for r in said.distinct().collect()]
+    none = F.array().cast("array<struct<license:string,containment:double,found:int>>")
+    return docs.select("doc_id", F.inline(F.array_compact(F.array(*found)) if found else none))
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -78,7 +125,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAI
     its windows has ``contained`` of the notice's shingles or more; ``containment`` is the
     largest such share over all windows and notices of the license, ``found`` the place
     (in words, from 0) where the first window with that share starts. Notices of
-    fewer than five words are left out. Texts that are NULL, empty or without a notice
+    fewer than five words must be there word for word. Texts that are NULL, empty or without a notice
     give no row; rows with the same ``doc_id`` are taken together.
     """
     told = (
@@ -88,15 +135,14 @@ def find_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAI
         .select("*", F.posexplode(min_hashes(F.col("grams"))).alias("band", "value"))
     )
     told = stored(told, "license-notices")
-    # One value per notice and band. A window without any of them has no value in common with a notice.
-    keys = [r[0] for r in told.select("value").distinct().collect()]
+    # A text or window without any shingle of a notice can be left out at once.
+    keys = [r[0] for r in told.select(F.explode("grams")).distinct().collect()]
     reaches = sorted(r[0] for r in told.select("reach").distinct().collect())
-    if not keys:
-        return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("found")).limit(0)
-    known = F.lit(keys)
+    short = _short_notices(docs, notices)
+    known = F.lit(keys) if keys else F.array().cast("array<bigint>")
 
     texts = docs.select("doc_id", shingles(F.col("text")).alias("all")).where(F.arrays_overlap("all", known))
-    windows = texts.select("doc_id", "all", F.explode(F.lit(reaches)).alias("reach")).select(
+    windows = texts.select("doc_id", "all", F.explode(F.lit(reaches or [1])).alias("reach")).select(
         "doc_id",
         "reach",
         F.explode(
@@ -115,6 +161,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAI
     return (
         retrieved.select("doc_id", "license", share.alias("containment"), F.col("window.found").alias("found"))
         .where(F.col("containment") >= contained)
+        .unionByName(short)
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("containment", (-F.col("found")).alias("back"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("found"))

@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -303,13 +304,40 @@ def test_components(spark):
 
 def test_licenses(spark):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
-    long = licenses.NOTICES[4][1]
+    long = max((n for license, n in licenses.NOTICES if license == "MIT"), key=len)
     rows = [(1, prose(1, 100) + " " + long.replace("free of charge", "free, of charge") + " " + prose(2, 50)), (2, prose(3, 100)),
-            (3, "released UNDER the MIT license"), (3, None), (4, ""), (5, "x\n" + licenses.NOTICES[9][1] + "\n" + prose(4, 9))]
+            (3, "released UNDER the MIT license"), (3, None), (4, ""), (5, "x\n" + "Licensed under CC BY-NC 4.0." + "\n" + prose(4, 9))]
     got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), notices).collect()
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (3, "MIT"), (5, "CC-BY-NC-4.0")}
 
 
+def test_each_notice_names_its_license_alone(spark):
+    def grams(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+    # Also with another version number, which is another license then.
+    texts = [n for _, n in licenses.NOTICES] + [re.sub(r"\d", "7", n) for _, n in licenses.NOTICES if re.search(r"\d", n)]
+    texts.append("all rights\n reserved-- ALL RIGHTSRESERVED small rights reserved")
+    texts = [f"{prose(i, 30)}\n{text}\n{prose(i + 1, 20)}" for i, text in enumerate(texts)]
+    want = {
+        (i, license)
+        for i, text in enumerate(texts)
+        for license, notice in licenses.NOTICES
+        if len(grams(notice) & grams(text)) >= 0.8 * len(grams(notice)) or (license == "All rights reserved" and re.search(r"\ball\W+rights\W+reserved\b", text.lower()))
+    }
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(docs, notices).collect()}
+    assert got == want
+    named = range(len(licenses.NOTICES))
+    assert {(i, license) for i, license in got if i in named} == {(i, licenses.NOTICES[i][0]) for i in named}
+    assert {i for i, _ in got} - set(named) <= {i for i in range(len(texts)) if "rights" in texts[i] or "copyright" in texts[i]}
+    assert licenses.find_licenses(docs.limit(0), notices).count() == 0
+    short = licenses.find_licenses(docs, notices.where("license = 'All rights reserved'")).collect()
+    assert [(r.doc_id, r.containment, r.found) for r in short] == [(named[-1], 1.0, 30), (len(texts) - 1, 1.0, 30)]
+
+
 def test_line_dedup(spark):
     passage = "\n".join(prose(i, 20) for i in range(90, 93))
     own = [prose(i, 40) for i in range(8)]
