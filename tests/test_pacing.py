@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtap.operators.pacing import Pacer
+from rowtap.plans.common import spread
 
 
 class FakeClock:
@@ -58,3 +60,10 @@ def test_a_pause_is_not_saved_up():
             break
         delivered += 1
     assert delivered == 10
+
+
+def test_paced_tasks_get_equal_shares(spark):
+    # Ten parts, one of which holds nearly all rows.
+    uneven = spark.range(0, 10, 1, 10).selectExpr("explode(sequence(1, if(id = 3, 4000, 1))) AS n")
+    shares = [r["count"] for r in spread(uneven, 4).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 4 and max(shares) - min(shares) <= 20
