@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtap.functions.kinds import DELETE, INSERT, KIND_COL, SEQ_COL, SUB_SEQ_COL, UPDATE_AFTER, UPDATE_BEFORE
-from rowtap.operators.previous import with_previous
+from rowtap.operators.previous import task_rows, with_previous
 from rowtap.operators.running_totals import order_range
 
+# Changes that one walk takes at most, as it holds them, and as many rows of before, as Python objects.
+WALKED = 200_000
+
 
 def _spans(first: Column, end: Column, ranges: int) -> Column:
     """The spans that make up ranges ``first`` to ``end``, without ``end``: at most two of each size."""
@@ -91,7 +94,7 @@ def top_changes(changes: DataFrame, k: int, rows_per_task: int | None = None) ->
     only moves up or down among the best changes nothing. ``changes`` is read several times,
     so pass a stored table if it is costly to make.
     """
-    ranged = changes.select("key", "seq", "value", order_range(changes, "seq", rows_per_task).alias("range"))
+    ranged = changes.select("key", "seq", "value", order_range(changes, "seq", min(WALKED, task_rows(changes, rows_per_task))).alias("range"))
     ranges = (ranged.agg(F.max("range")).first()[0] or 0) + 1
     told = ranged
     if ranges > 1:

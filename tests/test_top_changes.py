@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from rowtap.operators.top_changes import top_changes
@@ -42,3 +43,13 @@ def test_top_changes_equal_a_loop(spark, size):
 
 def test_no_changes_have_no_best(spark):
     assert top_changes(spark.createDataFrame([], SCHEMA), 3).count() == 0
+
+
+def test_no_walk_takes_more_rows_than_python_can_hold(spark, monkeypatch):
+    def sizes(k):
+        return lambda rows: pd.DataFrame([("+I", len(rows), 1, 0, None)], columns=["_row_kind", "_seq", "_sub_seq", "key", "value"])
+
+    monkeypatch.setattr("rowtap.operators.top_changes._walker", sizes)
+    changes = spark.range(500_000).selectExpr("id % 1000 AS key", "id AS seq", "CAST(id % 777 AS decimal(18,2)) AS value")
+    walks = [r["_seq"] for r in top_changes(changes, 3).collect()]
+    assert len(walks) >= 3 and max(walks) < 210_000
