@@ -14,6 +14,7 @@ from rowtap.sources.change_feed import valid_changelog
 from rowtap.sources.tables import SCHEMAS
 from rowtap.plans.feed import order_state
 from rowtap.streaming import jobs as sj
+from rowtap.streaming.keyed_state import BUCKETS, keyed_changelog_stream
 
 UTC = dt.timezone.utc
 
@@ -233,6 +234,20 @@ def test_before_image_gaps_stream_equals_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in before_image_mismatch(spark, base).collect()) == got
 
 
+def test_many_keys_share_a_bounded_number_of_state_groups(spark, tmp_path):
+    src = str(tmp_path / "src")
+    first = spark.range(3000).select(F.col("id").alias("seq"), F.col("id").cast("double").alias("k"))
+    # 0.0 and -0.0 are one key, whose row is in the state by then.
+    again = spark.sql("SELECT 3000L AS seq, -0.0D AS k")
+    for rows in (first, again):
+        rows.write.mode("append").parquet(src)
+        changes = keyed_changelog_stream(spark.readStream.schema(first.schema).parquet(src), ["k"], "seq", ["seq"])
+        query = sj.run_changelog_table(changes, str(tmp_path / "t"), str(tmp_path / "counters"), str(tmp_path / "ckpt"))
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUCKETS < 3000
+    kinds = spark.read.parquet(str(tmp_path / "t")).groupBy(KIND_COL).count().collect()
+    assert {r[0]: r[1] for r in kinds} == {"+I": 3000, "-U": 1, "+U": 1}
+
+
 def test_stream_state_keeps_microseconds(spark):
     from rowtap.functions.text import STATE_JSON
 
