@@ -4,19 +4,20 @@ An update or delete carries the row's image before the change; it should equal
 the image the row's previous change left behind. A mismatch means a change
 was lost, reordered or altered between the source and the feed.
 
-``groupBy("row_key").applyInPandasWithState`` walks each key's valid changes of
-a micro-batch in change_id order and keeps the key's last change (id, whether
-it deleted the row, its after image). For every update or delete with a
-before image whose previous change left the row live, it emits the pair of
-images. The images cross into Python and back as JSON built in the JVM, and
-the comparison runs in the JVM with the same typed, NULL-safe equality as the
-batch check, so both agree exactly when changes arrive in change_id order.
+Each row's valid changes of a micro-batch are walked in change_id order, and the state
+keeps the row's last change: its id and the image it left, none after a delete. Every update
+or delete with a before image whose previous change left the row live is compared with it.
+Rows are dealt to groups by their hash, as :mod:`rowtap.streaming.keyed_state` explains.
 
-A change at or below the key's last applied change_id is a redelivered copy
+Only whether two images are equal matters, so Python and the state get the SHA-256 digest of an
+image's exact text instead of the image. The text tells apart what the batch check's typed,
+NULL-safe equality does, so both agree exactly when changes arrive in change_id order.
+
+A change at or below the row's last applied change_id is a redelivered copy
 (or arrived after a later change of its row) and is skipped, so copies are
 counted once without keeping every change_id seen. State holds one small
-record per key ever changed. A key's rows of one micro-batch are gathered in
-one group; the source's ``maxFilesPerTrigger`` bounds that.
+record per row ever changed. A group's changes of one micro-batch are gathered
+first; the source's ``maxFilesPerTrigger`` bounds that.
 """
 
 from __future__ import annotations
@@ -28,59 +29,43 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rowtap.functions.text import STATE_JSON
 from rowtap.functions.kinds import DELETE, UPDATE_AFTER
-from rowtap.sources.change_feed import FEED_KIND, images_differ, is_valid, with_kind
+from rowtap.sources.change_feed import FEED_KIND, is_valid, with_kind
+from rowtap.streaming.keyed_state import key_bucket
 
 _STATE_SCHEMA = T.StructType(
     [
-        T.StructField("change_id", T.LongType(), False),
-        T.StructField("deleted", T.BooleanType(), False),
-        T.StructField("after", T.StringType(), True),
+        T.StructField("keys", T.ArrayType(T.StringType()), True),
+        T.StructField("change_ids", T.ArrayType(T.LongType()), True),
+        T.StructField("images", T.ArrayType(T.BinaryType()), True),
     ]
 )
 _OUT_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType(), False),
-        T.StructField("row_key", T.LongType(), False),
+        T.StructField("row_key", T.StringType(), True),
         T.StructField("prev_change_id", T.LongType(), False),
-        T.StructField("_before", T.StringType(), True),
-        T.StructField("_prev_after", T.StringType(), True),
     ]
 )
 
 
-def _walk(key, chunks, state):
+def _walk(bucket, chunks, state):
     import pandas as pd
 
     rows = pd.concat(list(chunks), ignore_index=True)
     if len(rows) > 1:
         rows = rows.sort_values("change_id", kind="stable")
-    last_id, deleted, after = state.get if state.exists else (None, True, None)
-    out_ids, prev_ids, befores, prev_afters = [], [], [], []
-    for cid, kind, before, new_after in zip(
-        rows["change_id"].tolist(), rows["_kind"].tolist(), rows["_before"].tolist(), rows["_after"].tolist()
-    ):
-        cid = int(cid)
+    last = {key: (cid, image and bytes(image)) for key, cid, image in zip(*state.get)} if state.exists else {}
+    gaps = []
+    for key, cid, before, after in zip(*[rows[c].tolist() for c in ("_key", "change_id", "_before", "_after")]):
+        last_id, image = last.get(key, (None, None))
         if last_id is not None and cid <= last_id:
             continue
-        if kind in (UPDATE_AFTER, DELETE) and isinstance(before, str) and last_id is not None and not deleted:
-            out_ids.append(cid)
-            prev_ids.append(last_id)
-            befores.append(before)
-            prev_afters.append(after)
-        last_id, deleted = cid, kind == DELETE
-        after = None if deleted or not isinstance(new_after, str) else new_after
-    if last_id is not None:
-        state.update((last_id, deleted, after))
-    if out_ids:
-        yield pd.DataFrame(
-            {
-                "change_id": out_ids,
-                "row_key": [int(key[0])] * len(out_ids),
-                "prev_change_id": prev_ids,
-                "_before": befores,
-                "_prev_after": prev_afters,
-            }
-        )
+        if before is not None and image is not None and before != image:
+            gaps.append((cid, key, last_id))
+        last[key] = cid, after
+    state.update((list(last), [cid for cid, _ in last.values()], [image for _, image in last.values()]))
+    if gaps:
+        yield pd.DataFrame(gaps, columns=["change_id", "row_key", "prev_change_id"])
 
 
 def before_image_gaps_stream(stream: DataFrame) -> DataFrame:
@@ -88,17 +73,16 @@ def before_image_gaps_stream(stream: DataFrame) -> DataFrame:
 
     Output, in append mode: ``change_id, row_key, prev_change_id``.
     """
-    image_type = stream.schema["before"].dataType
+    kind = F.col(FEED_KIND)
+    digest = lambda image, when: F.when(when, F.unhex(F.sha2(F.to_json(F.col(image), STATE_JSON), 256)))
     prepared = with_kind(stream).where(is_valid()).select(
-        "row_key",
         "change_id",
-        F.col(FEED_KIND).alias("_kind"),
-        F.to_json(F.col("before"), STATE_JSON).alias("_before"),
-        F.to_json(F.col("after"), STATE_JSON).alias("_after"),
+        key_bucket(["row_key"]).alias("_bucket"),
+        F.col("row_key").cast("string").alias("_key"),
+        digest("before", kind.isin(UPDATE_AFTER, DELETE)).alias("_before"),
+        digest("after", kind != DELETE).alias("_after"),
     )
-    pairs = prepared.groupBy("row_key").applyInPandasWithState(
+    gaps = prepared.groupBy("_bucket").applyInPandasWithState(
         _walk, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    before = F.from_json(F.col("_before"), image_type, STATE_JSON)
-    prev_after = F.from_json(F.col("_prev_after"), image_type, STATE_JSON)
-    return pairs.where(images_differ(before, prev_after)).select("change_id", "row_key", "prev_change_id")
+    return gaps.select("change_id", F.col("row_key").cast("bigint").alias("row_key"), "prev_change_id")

@@ -23,6 +23,10 @@ def _image(status, amount):
     return (status, Decimal(amount), "USD", "cus_1", None, ["a"], dt.datetime(2026, 11, 2, tzinfo=UTC))
 
 
+def _feed_schema(spark):
+    return spark.createDataFrame([], SCHEMAS["change_feed"]).schema
+
+
 def _feed_rows():
     t = dt.datetime(2026, 11, 2, 0, 0, tzinfo=UTC)
     rows = []
@@ -248,6 +252,21 @@ def test_many_keys_share_a_bounded_number_of_state_groups(spark, tmp_path):
     assert {r[0]: r[1] for r in kinds} == {"+I": 3000, "-U": 1, "+U": 1}
 
 
+def test_many_checked_rows_share_a_bounded_number_of_state_groups(spark, tmp_path):
+    # Changes made up for the test: each row is created, then changed from an image it never had.
+    src, table = str(tmp_path / "src"), str(tmp_path / "gaps")
+    image = lambda status: F.from_json(F.format_string('{"status": "%s"}', F.lit(status)), _feed_schema(spark)["before"].dataType)
+    made = spark.range(6000).select(
+        F.col("id").alias("change_id"), F.lit("orders").alias("source_table"), (F.col("id") % 3000).alias("row_key"),
+        F.when(F.col("id") < 3000, "c").otherwise("u").alias("op"), image("lost").alias("before"), image("new").alias("after"),
+        F.current_timestamp().alias("committed_at"), F.current_timestamp().alias("captured_at"), F.col("id").alias("tx_id"),
+    )
+    made.write.parquet(src)
+    query = sj.run_before_image_gaps(spark, src, table, str(tmp_path / "ckpt"), max_files_per_trigger=1000)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUCKETS
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [(i + 3000, i, i) for i in range(3000)]
+
+
 def test_stream_state_keeps_microseconds(spark):
     from rowtap.functions.text import STATE_JSON
 
