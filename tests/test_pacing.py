@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtap.operators.pacing import Pacer
+from rowtap.operators.sink import read_log
+from rowtap.plans import sinks
 from rowtap.plans.common import spread
+from rowtap.sources.tables import SCHEMAS
 
 
 class FakeClock:
@@ -67,3 +70,18 @@ def test_paced_tasks_get_equal_shares(spark):
     uneven = spark.range(0, 10, 1, 10).selectExpr("explode(sequence(1, if(id = 3, 4000, 1))) AS n")
     shares = [r["count"] for r in spread(uneven, 4).groupBy(F.spark_partition_id()).count().collect()]
     assert len(shares) == 4 and max(shares) - min(shares) <= 20
+
+
+def shares_of_tasks(spark, log_dir: str) -> list[int]:
+    return [r["count"] for r in read_log(spark, log_dir).groupBy(F.input_file_name()).count().collect()]
+
+
+def test_every_task_takes_its_share_of_a_declared_sink(spark, tmp_path, monkeypatch):
+    created = [(i, "t", i, "c", None, ("new", *[None] * 6), None, None, None) for i in range(2000)]
+    spark.createDataFrame(created, SCHEMAS["change_feed"]).write.parquet(str(tmp_path / "change_feed.parquet"))
+    declared = [(1, "a", "t", [("records-per-second", "1000")], None, None)]
+    spark.createDataFrame(declared, SCHEMAS["sink_specs"]).write.parquet(str(tmp_path / "sink_specs.parquet"))
+    monkeypatch.setattr(sinks, "new_dir", lambda spark, purpose: str(tmp_path / purpose))
+    assert sinks.run_declared_sinks(spark, str(tmp_path)).first()["inserts"] == 2000
+    shares, tasks = shares_of_tasks(spark, str(tmp_path / "sink-1")), spark.sparkContext.defaultParallelism
+    assert len(shares) == tasks and max(shares) < 1.5 * 2000 / tasks
