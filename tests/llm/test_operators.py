@@ -105,6 +105,29 @@ def test_scores_are_exact_for_single_words_and_better_with_the_model_on_known_te
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in wordless] == [(1, 1, 3)] * 3
 
 
+def test_frequent_words_of_the_corpus_take_few_subwords(ranks):
+    [words] = scan_words(pa.array(["torlis mune TORLIS", None, "", "mune torlis x"]))
+    rules = lm_score.learn_merges([b"torlis", b"mune"], np.array([900, 800]), lm_score.merge_rules(ranks))
+    ids, begins = lm_score._spell(words, rules)
+    assert begins.tolist() == [0, 4, 5, 6, 6 + len(ids[6:])]
+    assert ids[0] == ids[2] == ids[7] and ids[1] == ids[6] and (ids[begins[1:] - 1] == 10).all()
+    assert lm_score.learn_merges([], np.array([], np.int64), rules) == rules
+
+
+def test_few_logits_give_probabilities_of_all_ids():
+    from rowtap.llm.attention import AttentionModel
+
+    model = AttentionModel(700)
+    model.heads = np.arange(700) % 3 == 0
+    assert model.p["groups"].shape[1] + model.p["members"].shape[2] < 60
+    # The same window with each id after its last place.
+    seen, after = np.tile(np.arange(32), (700, 1)), np.zeros((700, 16), np.int64)
+    after[:, -1] = np.arange(700)
+    each, begins = 10.0 ** model.log10_probability(seen, np.ones(seen.shape, bool), after)[:, :, -1]
+    assert each.sum() == pytest.approx(1, abs=1e-4)
+    assert each[model.heads].sum() + each[10] == pytest.approx(begins[0], abs=1e-4)
+
+
 def test_uses_of_words_are_counted_per_text():
     [words] = scan_words(pa.array(["a b A c", None, "", "b b a b"]))
     assert lm_score._earlier_uses(words).tolist() == [0, 0, 1, 0, 0, 1, 0, 2]
